@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import enrich, panel
+from ledgerline.operators import aggregates, enrich, panel
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 from ledgerline.sources.tables import read_table
 
@@ -70,3 +70,55 @@ def panel_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def region_year_view(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded province totals per region and year."""
     return panel.region_year_view(loaded_panel(spark, folder))
+
+
+def national_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly net, gross and refund totals (agg_national_trend)."""
+    return aggregates.national_trend(cleaned_panel(spark, folder))
+
+
+def region_year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Province totals and distribution per region and year (agg_region_year)."""
+    return aggregates.region_year_summary(cleaned_panel(spark, folder))
+
+
+def province_rank_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Province rows with ranks for ranking charts (agg_province_rank)."""
+    return aggregates.province_rank_table(cleaned_panel(spark, folder))
+
+
+def period_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity and five-year period summary (agg_decade)."""
+    return aggregates.period_bucket_summary(cleaned_panel(spark, folder))
+
+
+def event_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-year drop and recovery per entity (agg_covid_impact)."""
+    return aggregates.event_impact(cleaned_panel(spark, folder))
+
+
+def growth_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Compound growth over the panel per entity (agg_cagr)."""
+    return aggregates.growth_summary(cleaned_panel(spark, folder))
+
+
+def kpi_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """One KPI row per year (agg_kpi_by_year)."""
+    return aggregates.kpi_by_year(cleaned_panel(spark, folder))
+
+
+def region_yoy_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Region rows for the region-by-year heat map (agg_yoy_heatmap)."""
+    return aggregates.region_yoy_heatmap(cleaned_panel(spark, folder))
+
+
+def event_impact_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Light event view over the loaded panel."""
+    return aggregates.event_impact_view(loaded_panel(spark, folder))
+
+
+def validation_top_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Three spot lists for review."""
+    clean = cleaned_panel(spark, folder)
+    return aggregates.validation_top_lists(loaded_panel(spark, folder), aggregates.event_impact(clean),
+                                           aggregates.growth_summary(clean))
