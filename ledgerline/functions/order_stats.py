@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ranking import checked_broadcast, join_lookup
+from ledgerline.functions.ranking import join_lookup
 
 
 def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame,
@@ -38,7 +38,7 @@ def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: Dat
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
 
     # Locate the bucket of each wanted position (both sides are small per group).
-    s, p = checked_broadcast(stats).alias("s"), positions.alias("p")
+    s, p = stats.alias("s"), positions.alias("p")
     cond = None
     for c in by:
         term = F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}"))

@@ -19,8 +19,9 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a derived lookup table, count it, and mark it for broadcast only if it has
-    at most ``max_rows`` rows; a larger table is returned as is for a shuffle join."""
+    """Persist a derived table, count it, and mark it for broadcast only if it has at most
+    ``max_rows`` rows; a larger table is returned as is for a shuffle join. Costs one
+    extra job, so it is kept for tables that are also reused after the check."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
@@ -36,18 +37,21 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join a small lookup table on ``keys`` (NULL keys match NULL keys), with the
-    lookup broadcast only after its size is checked. Keys appear once in the output."""
+def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a derived lookup table on ``keys`` (NULL keys match NULL keys); keys appear
+    once in the output.
+
+    No broadcast hint: the lookup's size is checked at run time by adaptive execution,
+    which plans a broadcast hash join when the materialised lookup is below
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and keeps the sort-merge join (with
+    skewed partitions split) when it is not."""
     renamed = lookup.select(*[F.col(k).alias(f"_lk_{k}") for k in keys],
                             *[c for c in lookup.columns if c not in keys])
-    right = checked_broadcast(renamed, max_rows)
     cond = None
     for k in keys:
-        term = df[k].eqNullSafe(right[f"_lk_{k}"])
+        term = df[k].eqNullSafe(renamed[f"_lk_{k}"])
         cond = term if cond is None else cond & term
-    return df.join(right, cond, how).drop(*[f"_lk_{k}" for k in keys])
+    return df.join(renamed, cond, how).drop(*[f"_lk_{k}" for k in keys])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.ranking import checked_broadcast
 from ledgerline.params import DEFAULT_CUSTOMERS, DEFAULT_PANEL, ROW_CLASSES, CustomerParams, PanelParams
 from ledgerline.sources.tables import CUSTOMER_COLUMNS
 
@@ -89,12 +88,12 @@ def null_audit(clean: DataFrame, amount_warn_max: int = 20) -> DataFrame:
 
 
 def region_integrity(clean: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
-    """Distinct provinces whose region is not a region row (anti join; the region names
-    are a small lookup broadcast after a size check)."""
+    """Distinct provinces whose region is not a region row (anti join against the
+    distinct region names)."""
     regions = clean.where(F.col("row_type") == "region").select(F.col("particulars").alias("region")).distinct()
     prov = clean.where((F.col("row_type") == "province_city") & F.col("region").isNotNull()
                        & (F.col("region") != p.summary_region))
-    bad = prov.join(checked_broadcast(regions), "region", "left_anti")
+    bad = prov.join(regions, "region", "left_anti")
     return bad.agg(F.count_distinct("particulars").alias("v")).select(*_one_value(F.col("v")))
 
 
@@ -207,7 +206,7 @@ def kpi_reconcile(kpi: DataFrame, clean: DataFrame, p: PanelParams = DEFAULT_PAN
                   tolerance: float = 0.01) -> DataFrame:
     """Years whose KPI net total differs from the clean panel's net total row."""
     net = clean.where(F.col("particulars") == p.net_label).select("year", "amount_millions")
-    joined = kpi.select("year", "net_collection").join(checked_broadcast(net), "year")
+    joined = kpi.select("year", "net_collection").join(net, "year")
     agg = joined.agg(F.count_if(F.abs(F.col("net_collection") - F.col("amount_millions")) > tolerance).alias("v"))
     return agg.select(*_one_value(F.col("v")))
 

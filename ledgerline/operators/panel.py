@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ranking import checked_broadcast
 from ledgerline.functions.text import strip_ws
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 
@@ -89,11 +88,11 @@ def merge_updates(merged: DataFrame, winners: DataFrame) -> DataFrame:
 
     A key with an update takes the update's region, row_type and amount (even a NULL
     amount) and is marked 'update'; other rows stay. Written as an anti join of the panel
-    against the update keys plus the updates: the update side is broadcast when its
-    checked size allows, so the large panel is never shuffled. Re-applying the same
-    winners gives the same table.
+    against the update keys plus the updates: adaptive execution broadcasts the key side
+    when its measured size allows, so the large panel is not shuffled. Re-applying the
+    same winners gives the same table.
     """
-    keys = checked_broadcast(winners.select("particulars", "year"))
+    keys = winners.select("particulars", "year")
     kept = merged.join(keys, on=["particulars", "year"], how="left_anti")
     incoming = winners.select("particulars", "region", "row_type", "year", "amount_millions",
                               F.lit("update").alias("source"), F.col("received_at").alias("changed_at"))

@@ -45,12 +45,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table of ``folder`` with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one input table of ``folder`` with its declared schema.
+
+    A table stored as fewer scan splits than the session's parallelism (one file with one
+    row group, say) would run every row-wise step before the first shuffle in a handful
+    of tasks; with ``spread`` such a scan is dealt round-robin over the available cores.
+    Tables of many files already split into many tasks and are left as they are."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.ranking import checked_broadcast
 from ledgerline.operators import panel
 from ledgerline.sources import writers
 
@@ -30,7 +29,7 @@ def _upsert_winners(batch: DataFrame, batch_id: int, winners_dir: str) -> None:
         merged = changed
     else:
         old = spark.read.parquet(current)
-        keys = checked_broadcast(changed.select("particulars", "year"))
+        keys = changed.select("particulars", "year")
         merged = old.join(keys, ["particulars", "year"], "left_anti").unionByName(changed)
     writers.commit_version(merged, winners_dir, "parquet", {"compression": "zstd"})
 
