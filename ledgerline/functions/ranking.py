@@ -77,15 +77,24 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str,
               buckets: int = 32, salts: int = 16, accuracy: int = 10_000) -> DataFrame:
-    """Add ``out`` = RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) as bigint.
+    """Add ``out`` = RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) as bigint."""
+    return ranks_desc(df, [(list(by), out)], value, buckets, salts, accuracy)
 
-    NULL group values form one group. Works in three parallel steps:
+
+def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], value: str,
+               buckets: int = 32, salts: int = 16, accuracy: int = 10_000) -> DataFrame:
+    """Add one RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) column per
+    (by, out) grouping, as bigint; NULL group values form one group.
+
+    Works in three parallel steps:
     1. global quantile cut points of ``value`` (one-row aggregate, broadcast);
     2. each row gets a bucket: values strictly between two cut points share a bucket,
        each cut point value (a possibly hot tie) and NULL get a bucket of their own and
        are spread over ``salts`` tasks, since all rows of such a bucket tie;
     3. rank inside (group, bucket) plus the number of rows of the group in earlier
        buckets, taken from a small per-(group, bucket) count table.
+    List groupings from coarse to fine (e.g. year, then year and region): the finer
+    windows reuse the coarser one's shuffle, since its keys are a subset of theirs.
     """
     v = F.col(value)
     probs = [i / buckets for i in range(1, buckets)]
@@ -100,13 +109,17 @@ def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str,
     x = x.withColumn("_salt", F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(F.lit(0)))
     x = x.drop("_cuts")
 
-    local = F.rank().over(Window.partitionBy(*by, "_bucket", "_salt").orderBy(v.desc_nulls_last()))
-    x = x.withColumn("_local", local.cast("long"))
-
-    counts = x.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-
-    ranked = join_lookup(x, offsets, [*by, "_bucket"])
-    return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")) \
-        .drop("_bucket", "_salt", "_local", "_offset")
+    offsets = []
+    for by, out in groupings:
+        counts = x.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets.append(counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                     .alias(f"_off_{out}")))
+    for by, out in groupings:
+        local = F.rank().over(Window.partitionBy(*by, "_bucket", "_salt").orderBy(v.desc_nulls_last()))
+        x = x.withColumn(f"_loc_{out}", local.cast("long"))
+    for (by, out), off in zip(groupings, offsets):
+        x = join_lookup(x, off, [*by, "_bucket"])
+        x = x.withColumn(out, (F.col(f"_off_{out}") + F.col(f"_loc_{out}")).cast("long")) \
+            .drop(f"_off_{out}", f"_loc_{out}")
+    return x.drop("_bucket", "_salt")

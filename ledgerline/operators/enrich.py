@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct_change, safe_div
-from ledgerline.functions.ranking import join_lookup, rank_desc
+from ledgerline.functions.ranking import join_lookup, ranks_desc
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 
 ENRICHED_COLUMNS = ["particulars", "region", "row_type", "year", "amount_millions", "prev_amount",
@@ -30,38 +30,43 @@ DERIVED_COLUMNS = ["prev_amount", "national_total", "yoy_pct", "share_of_nationa
 
 
 
-def _by_entity() -> Window:
-    return Window.partitionBy("particulars").orderBy("year")
-
-
 def national_totals(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """(year, national_total): the rounded amount of the net total row of each year."""
     return (panel.where(F.col("particulars") == p.net_label)
             .select("year", F.round("amount_millions", 6).alias("national_total")))
 
 
+def _with_entity_windows(panel: DataFrame, p: PanelParams) -> DataFrame:
+    """Rounded amounts plus every per-entity window column, all over one partitioning by
+    particulars (so one shuffle serves them), followed by the per-year total lookup."""
+    amount = F.col("amount_millions")
+    by_entity = Window.partitionBy("particulars")
+    ordered = by_entity.orderBy("year")
+    base = panel.select("particulars", "region", "row_type", "year",
+                        F.round("amount_millions", 6).alias("amount_millions"))
+    windowed = base.select(
+        "*",
+        F.lag("amount_millions").over(ordered).alias("prev_amount"),
+        F.round(F.avg(amount).over(ordered.rowsBetween(-2, 0)), 4).alias("rolling_3yr_avg"),
+        F.min("year").over(by_entity).alias("_base_year"),
+        F.min(F.when(amount > 0, amount)).over(by_entity).alias("_base_amount"),
+    )
+    with_total = join_lookup(windowed, national_totals(panel, p), ["year"])
+    return with_total.withColumns({
+        "yoy_pct": pct_change(amount, F.col("prev_amount"), 2),
+        "share_of_national_pct": F.round(safe_div(amount, F.col("national_total")) * F.lit(100.0), 4),
+        "is_covid_year": F.col("year").isin(list(p.event_years)),
+        "is_flagship": F.col("region") == F.lit(p.flagship_region),
+    })
+
+
 def enrich_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """Add prev_amount, national_total, yoy_pct, share_of_national_pct and the event and
-    flagship flags to each panel row.
+    flagship flags to each row of the loaded panel.
 
     prev_amount is the entity's previous row (not the previous calendar year). The year's
-    net total is a small per-year lookup joined back (broadcast after a size check).
-    """
-    base = panel.select("particulars", "region", "row_type", "year",
-                        F.round("amount_millions", 6).alias("amount_millions"))
-    with_total = join_lookup(base, national_totals(panel, p), ["year"])
-    amount = F.col("amount_millions")
-    return with_total.select(
-        "particulars", "region", "row_type", "year", "amount_millions",
-        F.lag("amount_millions").over(_by_entity()).alias("prev_amount"),
-        "national_total",
-    ).select(
-        *["particulars", "region", "row_type", "year", "amount_millions", "prev_amount", "national_total"],
-        pct_change(amount, F.col("prev_amount"), 2).alias("yoy_pct"),
-        F.round(safe_div(amount, F.col("national_total")) * F.lit(100.0), 4).alias("share_of_national_pct"),
-        F.col("year").isin(list(p.event_years)).alias("is_covid_year"),
-        (F.col("region") == F.lit(p.flagship_region)).alias("is_flagship"),
-    )
+    net total is a small per-year lookup, joined after the entity window."""
+    return _with_entity_windows(panel, p).select(*ENRICHED_COLUMNS)
 
 
 def bucket_label(year: Column, p: PanelParams = DEFAULT_PANEL) -> Column:
@@ -73,39 +78,30 @@ def bucket_label(year: Column, p: PanelParams = DEFAULT_PANEL) -> Column:
     return expr
 
 
-def clean_panel(enriched: DataFrame, p: PanelParams = DEFAULT_PANEL, persist: bool = True) -> DataFrame:
-    """The clean panel: enriched rows plus rolling average, growth from base, period
-    bucket, change, the two ranks and the gap to the peer mean.
+def clean_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL, persist: bool = True) -> DataFrame:
+    """The clean panel from the loaded panel: enriched rows plus rolling average, growth
+    from base, period bucket, change, the two ranks and the gap to the peer mean.
 
     Ranks are taken among rows of every class (a region's own row shares its year), and
-    shown on 'province_city' rows only. The enriched input is persisted once because the
-    rank and peer lookups fan out from it.
-    """
+    shown on 'province_city' rows only. The windowed rows are persisted once because the
+    peer and rank lookups fan out from them; both ranks share one bucketed shuffle."""
     amount = F.col("amount_millions")
-    by_entity_all = Window.partitionBy("particulars")
-    rolling = Window.partitionBy("particulars").orderBy("year").rowsBetween(-2, 0)
-    df = enriched.select(
-        *ENRICHED_COLUMNS,
-        F.round(F.avg(amount).over(rolling), 4).alias("rolling_3yr_avg"),
-        F.min("year").over(by_entity_all).alias("_base_year"),
-        F.min(F.when(amount > 0, amount)).over(by_entity_all).alias("_base_amount"),
-    )
+    df = _with_entity_windows(panel, p)
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     years_on = F.col("year") - F.col("_base_year")
     cagr = F.when((F.col("year") != F.col("_base_year")) & (amount > 0),
                   F.round((F.pow(safe_div(amount, F.col("_base_amount")), F.lit(1.0) / years_on.cast("double"))
                            - F.lit(1.0)) * F.lit(100.0), 4))
+    peers = df.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
     df = df.withColumns({
         "cagr_from_base": cagr,
         "decade_bucket": bucket_label(F.col("year"), p),
         "is_lts": F.col("particulars") == F.lit(p.excluded_entity),
         "yoy_change_millions": F.round(amount - F.col("prev_amount"), 6),
     })
-    peers = enriched.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
     df = join_lookup(df, peers, ["row_type", "year"])
-    df = rank_desc(df, ["year"], "amount_millions", "_national_rank")
-    df = rank_desc(df, ["year", "region"], "amount_millions", "_regional_rank")
+    df = ranks_desc(df, [(["year"], "_national_rank"), (["year", "region"], "_regional_rank")], "amount_millions")
     is_province = F.col("row_type") == "province_city"
     return df.select(
         *ENRICHED_COLUMNS[:3], F.col("year").cast("smallint").alias("year"), *ENRICHED_COLUMNS[4:],
@@ -121,8 +117,8 @@ def province_rank_view(enriched: DataFrame) -> DataFrame:
     within (year, region), NULL region one group, ties sharing a rank."""
     prov = enriched.where(F.col("row_type") == "province_city") \
         .select("year", "region", "particulars", "amount_millions", "yoy_pct")
-    prov = rank_desc(prov, ["year"], "amount_millions", "national_rank")
-    prov = rank_desc(prov, ["year", "region"], "amount_millions", "regional_rank")
+    prov = ranks_desc(prov, [(["year"], "national_rank"), (["year", "region"], "regional_rank")],
+                      "amount_millions")
     return prov.select("year", "region", "particulars", "amount_millions", "yoy_pct",
                        "national_rank", "regional_rank")
 

@@ -62,8 +62,7 @@ def upsert_panel_table(spark: SparkSession, table_dir: str, updates: DataFrame)
 def build_tables(records: DataFrame, p: PanelParams = DEFAULT_PANEL) -> dict[str, DataFrame]:
     """The clean panel and the eight aggregate tables, fanned out from one persisted clean
     panel."""
-    enriched = enrich.enrich_panel(panel.load_panel(records), p)
-    clean = enrich.clean_panel(enriched, p).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = enrich.clean_panel(panel.load_panel(records), p).persist(StorageLevel.MEMORY_AND_DISK)
     return {
         "clean_panel": clean,
         "national_trend": aggregates.national_trend(clean, p),
@@ -250,8 +249,7 @@ def collections_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     upsert_panel_table(spark, table, read_table(spark, folder, "collection_updates"))
     merged = writers.read_current(spark, table).select("particulars", "region", "row_type", "year",
                                                        "amount_millions")
-    enriched = enrich.enrich_panel(merged)
-    clean = enrich.clean_panel(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = enrich.clean_panel(merged).persist(StorageLevel.MEMORY_AND_DISK)
     tables = {"clean_panel": clean,
               "national_trend": aggregates.national_trend(clean), "region_year_summary": aggregates.region_year_summary(clean),
               "province_rank_table": aggregates.province_rank_table(clean),
@@ -269,7 +267,7 @@ def collections_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- single checks over the clean panel
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.clean_panel(enrich.enrich_panel(panel.load_panel(read_table(spark, folder, "collection_records"))))
+    return enrich.clean_panel(panel.load_panel(read_table(spark, folder, "collection_records")))
 
 
 def check_schema_contract(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ def enriched_panel(spark: SparkSession, folder: str, p: PanelParams = DEFAULT_PA
 
 
 def cleaned_panel(spark: SparkSession, folder: str, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
-    return enrich.clean_panel(enriched_panel(spark, folder, p), p)
+    return enrich.clean_panel(loaded_panel(spark, folder), p)
 
 
 def panel_load(spark: SparkSession, folder: str) -> DataFrame:
