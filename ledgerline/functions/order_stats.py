@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.ranking import join_lookup
+from ledgerline.session import work_dir
 
 
 def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame,
@@ -23,10 +24,14 @@ def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: Dat
 
     Returns columns by..., ``_k``, ``value`` (as double); positions outside 1..n give none.
     """
+    work_dir(df.sparkSession)
     v = F.col(value).cast("double")
     rows = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
+    # Checkpointed: the quantile sketch is not deterministic across evaluations, and the
+    # bucket counts and the bucket rows below must see the same cut points.
     cuts = rows.groupBy(*by).agg(F.percentile_approx("_v", probs, accuracy).alias("_cuts"))
+    cuts = cuts.checkpoint(eager=True)
     x = join_lookup(rows, cuts, by)
     below = F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
     on_cut = F.array_contains("_cuts", F.col("_v"))

@@ -87,7 +87,7 @@ def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], va
     (by, out) grouping, as bigint; NULL group values form one group.
 
     Works in three parallel steps:
-    1. global quantile cut points of ``value`` (one-row aggregate, broadcast);
+    1. global quantile cut points of ``value`` (one small aggregate, fetched once);
     2. each row gets a bucket: values strictly between two cut points share a bucket,
        each cut point value (a possibly hot tie) and NULL get a bucket of their own and
        are spread over ``salts`` tasks, since all rows of such a bucket tie;
@@ -98,16 +98,19 @@ def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], va
     """
     v = F.col(value)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.coalesce(F.percentile_approx(v, probs, accuracy), F.array().cast("array<double>"))
-                  .alias("_cuts"))
-    x = df.crossJoin(F.broadcast(cuts))
-    above = F.size(F.filter("_cuts", lambda c: c > v))
-    on_cut = F.array_contains("_cuts", v)
-    x = x.withColumn("_bucket", F.when(v.isNull(), F.lit(2 * buckets + 1))
-                     .otherwise(above * 2 + on_cut.cast("int")))
+    # The cut points are fetched once (at most ``buckets`` numbers): the quantile sketch
+    # merges partial results in arrival order, so re-evaluating it in two branches of
+    # the plan could bucket the same row differently.
+    row = df.agg(F.percentile_approx(v, probs, accuracy).alias("c")).first()
+    cut_values = [float(c) for c in (row["c"] or []) if c is not None]
+    cuts = F.array(*[F.lit(c) for c in cut_values]).cast("array<double>") if cut_values \
+        else F.array().cast("array<double>")
+    above = F.size(F.filter(cuts, lambda c: c > v))
+    on_cut = F.array_contains(cuts, v)
+    x = df.withColumn("_bucket", F.when(v.isNull(), F.lit(2 * buckets + 1))
+                      .otherwise(above * 2 + on_cut.cast("int")))
     tied = v.isNull() | on_cut
     x = x.withColumn("_salt", F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(F.lit(0)))
-    x = x.drop("_cuts")
 
     offsets = []
     for by, out in groupings:

@@ -78,28 +78,44 @@ def bucket_label(year: Column, p: PanelParams = DEFAULT_PANEL) -> Column:
     return expr
 
 
-def clean_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL, persist: bool = True) -> DataFrame:
-    """The clean panel from the loaded panel: enriched rows plus rolling average, growth
-    from base, period bucket, change, the two ranks and the gap to the peer mean.
+MEASURE_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("regional_rank", "national_rank", "vs_peer_avg")]
 
-    Ranks are taken among rows of every class (a region's own row shares its year), and
-    shown on 'province_city' rows only. The windowed rows are persisted once because the
-    peer and rank lookups fan out from them; both ranks share one bucketed shuffle."""
+
+def _measures(panel: DataFrame, p: PanelParams) -> DataFrame:
     amount = F.col("amount_millions")
     df = _with_entity_windows(panel, p)
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     years_on = F.col("year") - F.col("_base_year")
     cagr = F.when((F.col("year") != F.col("_base_year")) & (amount > 0),
                   F.round((F.pow(safe_div(amount, F.col("_base_amount")), F.lit(1.0) / years_on.cast("double"))
                            - F.lit(1.0)) * F.lit(100.0), 4))
-    peers = df.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
-    df = df.withColumns({
+    return df.withColumns({
         "cagr_from_base": cagr,
         "decade_bucket": bucket_label(F.col("year"), p),
         "is_lts": F.col("particulars") == F.lit(p.excluded_entity),
         "yoy_change_millions": F.round(amount - F.col("prev_amount"), 6),
     })
+
+
+def clean_measures(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """The clean panel's per-row columns without the two ranks and the peer gap: every
+    value equals the clean panel's, for consumers that never read ranks (the aggregate
+    tables), so they skip the rank shuffles."""
+    return _measures(panel, p).select(*ENRICHED_COLUMNS[:3], F.col("year").cast("smallint").alias("year"),
+                                      *MEASURE_COLUMNS[4:])
+
+
+def clean_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL, persist: bool = True) -> DataFrame:
+    """The clean panel from the loaded panel: enriched rows plus rolling average, growth
+    from base, period bucket, change, the two ranks and the gap to the peer mean.
+
+    Ranks are taken among rows of every class (a region's own row shares its year), and
+    shown on 'province_city' rows only. The per-row measures are persisted once because
+    the peer and rank lookups fan out from them; both ranks share one bucketed shuffle."""
+    amount = F.col("amount_millions")
+    df = _measures(panel, p)
+    if persist:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    peers = df.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
     df = join_lookup(df, peers, ["row_type", "year"])
     df = ranks_desc(df, [(["year"], "_national_rank"), (["year", "region"], "_regional_rank")], "amount_millions")
     is_province = F.col("row_type") == "province_city"

@@ -270,6 +270,10 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.clean_panel(panel.load_panel(read_table(spark, folder, "collection_records")))
 
 
+def _measures(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.clean_measures(panel.load_panel(read_table(spark, folder, "collection_records")))
+
+
 def check_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
     """Clean panel columns and types against the contract."""
     return checks.schema_contract(spark, _clean(spark, folder))
@@ -277,40 +281,40 @@ def check_schema_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Null audit of key columns and flags."""
-    return checks.null_audit(_clean(spark, folder))
+    return checks.null_audit(_measures(spark, folder))
 
 
 def check_region_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Provinces whose region is not a region row."""
-    return checks.region_integrity(_clean(spark, folder))
+    return checks.region_integrity(_measures(spark, folder))
 
 
 def check_year_range(spark: SparkSession, folder: str) -> DataFrame:
     """Year span of the clean panel."""
-    return checks.year_range(_clean(spark, folder))
+    return checks.year_range(_measures(spark, folder))
 
 
 def check_row_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown row classes of the clean panel."""
-    return checks.row_classes(_clean(spark, folder))
+    return checks.row_classes(_measures(spark, folder))
 
 
 def check_kpi_spot(spark: SparkSession, folder: str, expected_net: float | None = None,
                    expected_top_region: str | None = None, expected_top_province: str | None = None) -> DataFrame:
     """Spot checks of the last year's KPI row (expected top region: the flagship)."""
-    kpi = aggregates.kpi_by_year(_clean(spark, folder))
+    kpi = aggregates.kpi_by_year(_measures(spark, folder))
     return checks.kpi_spot(kpi, expected_net, expected_top_region or DEFAULT_PANEL.flagship_region,
                            expected_top_province)
 
 
 def check_stored_yoy(spark: SparkSession, folder: str) -> DataFrame:
     """Stored growth against growth recomputed from the previous amount."""
-    return checks.stored_yoy(_clean(spark, folder))
+    return checks.stored_yoy(_measures(spark, folder))
 
 
 def check_event_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Event flags both ways."""
-    return checks.event_flags(_clean(spark, folder))
+    return checks.event_flags(_measures(spark, folder))
 
 
 def check_rank_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,28 +324,28 @@ def check_rank_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_cagr_range(spark: SparkSession, folder: str) -> DataFrame:
     """Compound growth extremes of the growth table."""
-    return checks.cagr_range(aggregates.growth_summary(_clean(spark, folder)))
+    return checks.cagr_range(aggregates.growth_summary(_measures(spark, folder)))
 
 
 def check_rolling_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling averages within their window's range."""
-    return checks.rolling_bounds(_clean(spark, folder))
+    return checks.rolling_bounds(_measures(spark, folder))
 
 
 def check_bucket_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per expected five-year period."""
-    return checks.bucket_coverage(_clean(spark, folder))
+    return checks.bucket_coverage(_measures(spark, folder))
 
 
 def check_kpi_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """KPI net totals against the clean panel's net rows."""
-    clean = _clean(spark, folder)
+    clean = _measures(spark, folder)
     return checks.kpi_reconcile(aggregates.kpi_by_year(clean), clean)
 
 
 def check_event_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Stored event drop against the stored pivot columns."""
-    return checks.event_drop(aggregates.event_impact(_clean(spark, folder)))
+    return checks.event_drop(aggregates.event_impact(_measures(spark, folder)))
 
 
 # ---------------------------------------------------------------- sheet ingest outputs

@@ -22,6 +22,11 @@ def cleaned_panel(spark: SparkSession, folder: str, p: PanelParams = DEFAULT_PAN
     return enrich.clean_panel(loaded_panel(spark, folder), p)
 
 
+def panel_measures(spark: SparkSession, folder: str, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """Clean-panel rows without ranks, for the aggregates that do not read them."""
+    return enrich.clean_measures(loaded_panel(spark, folder), p)
+
+
 def panel_load(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed panel: one record per (particulars, year)."""
     return loaded_panel(spark, folder)
@@ -74,12 +79,12 @@ def region_year_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def national_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly net, gross and refund totals (agg_national_trend)."""
-    return aggregates.national_trend(cleaned_panel(spark, folder))
+    return aggregates.national_trend(panel_measures(spark, folder))
 
 
 def region_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Province totals and distribution per region and year (agg_region_year)."""
-    return aggregates.region_year_summary(cleaned_panel(spark, folder))
+    return aggregates.region_year_summary(panel_measures(spark, folder))
 
 
 def province_rank_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,27 +94,27 @@ def province_rank_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity and five-year period summary (agg_decade)."""
-    return aggregates.period_bucket_summary(cleaned_panel(spark, folder))
+    return aggregates.period_bucket_summary(panel_measures(spark, folder))
 
 
 def event_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Event-year drop and recovery per entity (agg_covid_impact)."""
-    return aggregates.event_impact(cleaned_panel(spark, folder))
+    return aggregates.event_impact(panel_measures(spark, folder))
 
 
 def growth_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Compound growth over the panel per entity (agg_cagr)."""
-    return aggregates.growth_summary(cleaned_panel(spark, folder))
+    return aggregates.growth_summary(panel_measures(spark, folder))
 
 
 def kpi_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """One KPI row per year (agg_kpi_by_year)."""
-    return aggregates.kpi_by_year(cleaned_panel(spark, folder))
+    return aggregates.kpi_by_year(panel_measures(spark, folder))
 
 
 def region_yoy_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Region rows for the region-by-year heat map (agg_yoy_heatmap)."""
-    return aggregates.region_yoy_heatmap(cleaned_panel(spark, folder))
+    return aggregates.region_yoy_heatmap(panel_measures(spark, folder))
 
 
 def event_impact_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +124,6 @@ def event_impact_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_top_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Three spot lists for review."""
-    clean = cleaned_panel(spark, folder)
+    clean = panel_measures(spark, folder)
     return aggregates.validation_top_lists(loaded_panel(spark, folder), aggregates.event_impact(clean),
                                            aggregates.growth_summary(clean))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import questions as qa
@@ -67,6 +68,9 @@ def answer_lowest_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """One templated answer per question, end to end."""
-    return qa.answer_questions(routed_questions(spark, folder), enriched_panel(spark, folder),
-                               read_table(spark, folder, "region_catalog"), read_table(spark, folder, "faq_entries"))
+    """One templated answer per question, end to end. The routed questions and the
+    enriched panel feed eight answer lookups, so both are persisted once."""
+    routed = routed_questions(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    enriched = enriched_panel(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    return qa.answer_questions(routed, enriched, read_table(spark, folder, "region_catalog"),
+                               read_table(spark, folder, "faq_entries"))

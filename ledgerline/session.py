@@ -33,17 +33,16 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, swapped tables and exports of this session.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none does it
-    name one under the session's warehouse folder and register it as the checkpoint folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``). Only when the session
+    has none does it name one under the session's warehouse folder and register it."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = _strip_scheme(warehouse).rstrip("/") + "/_ledgerline_work"
         spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return _strip_scheme(path).rstrip("/")
 
 

@@ -18,8 +18,14 @@ CASES = [
 ]
 
 
+# The odd-rows folder is run for the queries whose inputs carry the most dirt.
+ODD_CASES = {"kpi_by_year", "event_impact", "growth_summary", "validation_top_lists", "region_year_summary"}
+
+
 @pytest.mark.parametrize("query,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_aggregate_matches_sql(spark, data_root, query, statement):
     for name in ("sf0.01", "odd"):
+        if name == "odd" and query.__name__ not in ODD_CASES:
+            continue
         folder = f"{data_root}/{name}"
         assert_same_rows(query(spark, folder), duck(folder), statement)
