@@ -40,7 +40,6 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = _strip_scheme(warehouse).rstrip("/") + "/_ledgerline_work"
-        spark.conf.set("spark.checkpoint.dir", path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return _strip_scheme(path).rstrip("/")
