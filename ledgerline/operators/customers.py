@@ -210,7 +210,8 @@ def region_mix(clean: DataFrame) -> DataFrame:
         "region", "revenue", "customers",
         (F.col("revenue").cast("double") / F.col("customers")).alias("avg_revenue"),
         share.alias("share_pct"))
-    label = F.concat(F.col("region"), F.lit(" ("), F.format_string("%.1f", F.col("share_pct")), F.lit("%)"))
+    label = F.when(F.col("share_pct").isNotNull(),
+                   F.concat(F.col("region"), F.lit(" ("), F.format_string("%.1f", F.col("share_pct")), F.lit("%)")))
     return out.withColumn("label", label).orderBy(F.col("revenue").desc(), F.col("region").asc_nulls_last())
 
 
