@@ -115,7 +115,8 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- append tables
 
-APPEND_LOG_SCHEMA = "part string, path string, batch_id long, keys array<string>, committed_at timestamp"
+APPEND_LOG_SCHEMA = ("part string, path string, batch_id long, keys array<string>, high timestamp, "
+                     "committed_at timestamp")
 
 
 def append_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -127,9 +128,11 @@ def append_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 
 def append_part(df: DataFrame, table_dir: str, batch_id: int | None = None, keys: list[str] | None = None,
-                fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+                fmt: str = "parquet", options: dict[str, str] | None = None,
+                high: dt.datetime | None = None) -> str:
     """Add ``df`` as one more committed part of an append table. The commit record names
-    the batch and the keys the part covers, so a replayed batch can be recognised."""
+    the batch, the keys the part covers and an optional high-water time, so a replayed
+    batch can be recognised and readers can pick parts without scanning them."""
     spark = df.sparkSession
     part = new_version_name()
     path = f"{table_dir}/part={part}"
@@ -137,17 +140,19 @@ def append_part(df: DataFrame, table_dir: str, batch_id: int | None = None, keys
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    record = spark.createDataFrame([(part, path, batch_id, keys or [],
+    record = spark.createDataFrame([(part, path, batch_id, keys or [], high,
                                      dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], APPEND_LOG_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{table_dir}/{COMMITS}")
     return path
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: str | StructType | None = None,
-                  fmt: str = "parquet") -> DataFrame:
-    """All committed parts of an append table (uncommitted leftovers are ignored)."""
-    log = append_log(spark, table_dir)
-    paths = [r["path"] for r in log.select("path").distinct().collect()] if log is not None else []
+                  fmt: str = "parquet", paths: list[str] | None = None) -> DataFrame:
+    """Committed parts of an append table (uncommitted leftovers are ignored): all of
+    them, or the given committed part paths."""
+    if paths is None:
+        log = append_log(spark, table_dir)
+        paths = [r["path"] for r in log.select("path").distinct().collect()] if log is not None else []
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed part in {table_dir}")

@@ -22,27 +22,33 @@ from ledgerline.sources.tables import SCHEMAS
 STAGING, PANEL, REPORT, QUARANTINE = "staging", "panel", "report", "quarantine"
 
 
-def _done_files(spark: SparkSession, out_dir: str) -> DataFrame:
+def _done_files(spark: SparkSession, out_dir: str) -> set[str]:
     log = writers.append_log(spark, f"{out_dir}/{REPORT}")
     if log is None:
-        return spark.createDataFrame([], "source_file string")
-    return log.select(F.explode("keys").alias("source_file")).distinct()
-
-
-def _staged(spark: SparkSession, out_dir: str) -> DataFrame:
-    return writers.read_appended(spark, f"{out_dir}/{STAGING}", SCHEMAS["sheet_rows"])
+        return set()
+    return {r["f"] for r in log.select(F.explode("keys").alias("f")).distinct().collect()}
 
 
 def ingest_complete_files(spark: SparkSession, catalog: DataFrame, out_dir: str, final: bool = False,
                           batch_id: int | None = None) -> int:
-    """Ingest staged files that are complete and not yet ingested; returns their number."""
-    staged = _staged(spark, out_dir)
+    """Ingest staged files that are complete and not yet ingested; returns their number.
+
+    Only the staging parts that hold pending files are read: each part's commit record
+    lists its files and newest received_at, so finished history is never rescanned."""
+    log = writers.append_log(spark, f"{out_dir}/{STAGING}")
+    if log is None:
+        return 0
+    parts = log.select("path", "keys", "high").collect()
+    done = _done_files(spark, out_dir)
+    pending_parts = sorted({r["path"] for r in parts if set(r["keys"] or []) - done})
+    if not pending_parts:
+        return 0
+    newest = max(r["high"] for r in parts if r["high"] is not None)
+    staged = writers.read_appended(spark, f"{out_dir}/{STAGING}", SCHEMAS["sheet_rows"], paths=pending_parts)
     files = staged.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-    pending = files.join(_done_files(spark, out_dir), "source_file", "left_anti")
     if not final:
-        newest = staged.agg(F.max("received_at").alias("_newest"))
-        pending = pending.crossJoin(F.broadcast(newest)).where(F.col("received_at") < F.col("_newest"))
-    names = sorted(r["source_file"] for r in pending.select("source_file").collect())
+        files = files.where(F.col("received_at") < F.lit(newest))
+    names = sorted(r["source_file"] for r in files.select("source_file").collect() if r["source_file"] not in done)
     if not names:
         return 0
     rows = staged.where(F.col("source_file").isin(names))
@@ -58,7 +64,13 @@ def _on_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str)
     log = writers.append_log(spark, f"{out_dir}/{STAGING}")
     seen = log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
     if not seen:
-        writers.append_part(batch, f"{out_dir}/{STAGING}", batch_id)
+        batch = batch.persist()
+        # Files and newest arrival time of this batch: one row per file in the batch.
+        meta = batch.groupBy("source_file").agg(F.max("received_at").alias("t")).collect()
+        if meta:
+            writers.append_part(batch, f"{out_dir}/{STAGING}", batch_id, sorted(r["source_file"] for r in meta),
+                                high=max(r["t"] for r in meta))
+        batch.unpersist()
     ingest_complete_files(spark, catalog, out_dir, batch_id=batch_id)
 
 
