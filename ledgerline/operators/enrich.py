@@ -132,7 +132,8 @@ def province_rank_view(enriched: DataFrame) -> DataFrame:
     """Ranks of provinces and cities among themselves only: nationally per year and
     within (year, region), NULL region one group, ties sharing a rank."""
     prov = enriched.where(F.col("row_type") == "province_city") \
-        .select("year", "region", "particulars", "amount_millions", "yoy_pct")
+        .select("year", "region", "particulars", "amount_millions", "yoy_pct") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     prov = ranks_desc(prov, [(["year"], "national_rank"), (["year", "region"], "regional_rank")],
                       "amount_millions")
     return prov.select("year", "region", "particulars", "amount_millions", "yoy_pct",

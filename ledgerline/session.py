@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: AQE re-plans joins and coalesces or splits shuffle
-# partitions at run time, and timestamps are read and written in UTC.
+# partitions at run time, and timestamps are read and written in UTC. Coalesced
+# partitions may be small (64 KB) so that CPU-heavy text parsing after a small shuffle
+# still uses every core; large shuffles are cut at the advisory size as usual.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
