@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import compound_growth_pct, pct_change
-from ledgerline.functions.ranking import top_k
+from ledgerline.functions.ranking import join_lookup, top_k
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 
 ENTITY = ["particulars", "region", "row_type"]
@@ -218,3 +218,18 @@ def validation_top_lists(panel: DataFrame, impact: DataFrame, growth: DataFrame,
                          "particulars", "region", "value")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def region_growth_contributions(enriched: DataFrame) -> DataFrame:
+    """Each province's part of its region's yearly change: change = amount − previous
+    amount, region_change = the sum of its provinces' changes that year, contribution_pct
+    = round(change / region_change × 100, 2) (NULL when either is NULL or the region
+    change is 0). The per-(region, year) sums are a small lookup joined back."""
+    prov = enriched.where((F.col("row_type") == "province_city") & F.col("prev_amount").isNotNull()) \
+        .select("region", "year", "particulars", (F.col("amount_millions") - F.col("prev_amount")).alias("change"))
+    sums = prov.groupBy("region", "year").agg(F.sum("change").alias("region_change"))
+    out = join_lookup(prov, sums, ["region", "year"])
+    share = F.when(F.col("region_change") != 0, F.col("change") / F.col("region_change") * F.lit(100.0))
+    return out.select("region", "year", "particulars", F.round("change", 6).alias("change"),
+                      F.round("region_change", 6).alias("region_change"),
+                      F.round(share, 2).alias("contribution_pct"))

@@ -4,7 +4,7 @@ answer each from small per-year lookup tables of the panel.
 Routing is a column expression (ordered ``when`` chain of regex rules); the region and
 FAQ cue lists are one-row arrays broadcast to every task, so routing never shuffles the
 question table. Answers join routed questions to per-year (or per-year-and-keyword)
-answer tables, which are small and broadcast after a size check.
+answer tables, small lookups that adaptive execution broadcasts after measuring them.
 """
 
 from __future__ import annotations
@@ -259,7 +259,7 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
                                      lambda x: F.concat(x["position"].cast("string"), F.lit(". "), x["s"])),
                          "; ").alias("answer"))
 
-    no_data = F.lit("No data for that year.")
+    no_data = F.lit(NO_DATA)
     parts = [
         with_text(answer_top_region(routed, panel, p),
                   F.when(F.col("region").isNull(), no_data).otherwise(
@@ -305,3 +305,20 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
     joined = base.join(answered, "question_id", "left")
     return joined.select("question_id", "intent", "year", "region_keyword",
                          F.coalesce(fixed, F.col("answer"), no_data).alias("answer"))
+
+
+DATA_INTENTS = ("top_region", "national", "region_value", "top_provinces", "yoy", "compare", "fastest", "lowest")
+NO_DATA = "No data for that year."
+
+
+def answer_coverage(answers: DataFrame) -> DataFrame:
+    """Per intent: questions, how many got a data answer and how many got the no-data
+    reply; data_share_pct = round(with_data / questions × 100, 2) for data intents (NULL
+    for fixed replies such as greetings)."""
+    is_data = F.col("intent").isin(list(DATA_INTENTS))
+    no_data = is_data & (F.col("answer") == NO_DATA)
+    agg = answers.groupBy("intent").agg(F.count(F.lit(1)).alias("questions"),
+                                        F.count_if(is_data & ~no_data).alias("with_data"),
+                                        F.count_if(no_data).alias("no_data"))
+    return agg.withColumn("data_share_pct", F.when(F.col("intent").isin(list(DATA_INTENTS)),
+                                                   F.round(F.col("with_data") / F.col("questions") * 100, 2)))

@@ -127,3 +127,8 @@ def validation_top_lists(spark: SparkSession, folder: str) -> DataFrame:
     clean = panel_measures(spark, folder)
     return aggregates.validation_top_lists(loaded_panel(spark, folder), aggregates.event_impact(clean),
                                            aggregates.growth_summary(clean))
+
+
+def region_growth_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Provinces' contributions to their region's yearly change."""
+    return aggregates.region_growth_contributions(enriched_panel(spark, folder))

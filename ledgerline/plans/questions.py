@@ -74,3 +74,8 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     enriched = enriched_panel(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     return qa.answer_questions(routed, enriched, read_table(spark, folder, "region_catalog"),
                                read_table(spark, folder, "faq_entries"))
+
+
+def question_answer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per intent, questions answered with data versus the no-data reply."""
+    return qa.answer_coverage(answer_questions(spark, folder))

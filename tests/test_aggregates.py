@@ -29,3 +29,10 @@ def test_aggregate_matches_sql(spark, data_root, query, statement):
             continue
         folder = f"{data_root}/{name}"
         assert_same_rows(query(spark, folder), duck(folder), statement)
+
+
+def test_region_growth_contributions_match_sql(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        assert_same_rows(plans.region_growth_contributions(spark, folder), duck(folder),
+                         sql.REGION_GROWTH_CONTRIBUTIONS_SQL)

@@ -32,3 +32,17 @@ def test_answer_questions_gives_one_answer_each(spark, data_root):
     rows = answers.collect()
     assert len(rows) == n_q == len({r["question_id"] for r in rows})
     assert all(r["answer"] for r in rows)
+
+
+def test_answer_coverage_counts_match_the_answers(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    answers = plans.answer_questions(spark, folder).collect()
+    got = {r["intent"]: (r["questions"], r["with_data"], r["no_data"])
+           for r in plans.question_answer_coverage(spark, folder).collect()}
+    data = {"top_region", "national", "region_value", "top_provinces", "yoy", "compare", "fastest", "lowest"}
+    want = {}
+    for r in answers:
+        q, w, n = want.get(r["intent"], (0, 0, 0))
+        missing = r["intent"] in data and r["answer"] == "No data for that year."
+        want[r["intent"]] = (q + 1, w + (r["intent"] in data and not missing), n + missing)
+    assert got == want
