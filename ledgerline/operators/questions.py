@@ -138,7 +138,7 @@ def _keyword_answers(panel: DataFrame, catalog: DataFrame) -> DataFrame:
     label contains the keyword. Both sides are small dimension-sized tables."""
     kws = catalog.where(F.col("keyword").isNotNull()).select(F.col("keyword").alias("region_keyword")).distinct()
     regions = panel.where(F.col("row_type") == "region").select("year", "particulars", "amount_millions", "yoy_pct")
-    pairs = regions.join(F.broadcast(kws), F.instr(F.lower("particulars"), F.col("region_keyword")) > 0)
+    pairs = regions.join(kws, F.instr(F.lower("particulars"), F.col("region_keyword")) > 0)
     best = F.min(F.struct("particulars", "amount_millions", "yoy_pct")).alias("b")
     return pairs.groupBy("year", "region_keyword").agg(best).select(
         "year", "region_keyword", F.col("b.particulars").alias("particulars"),
@@ -295,7 +295,7 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
     answered = parts[0]
     for part in parts[1:]:
         answered = answered.unionByName(part)
-    faq_text = F.broadcast(faqs.select(F.col("faq_id").alias("_fid"), F.col("answer").alias("_faq_answer")))
+    faq_text = faqs.select(F.col("faq_id").alias("_fid"), F.col("answer").alias("_faq_answer"))
     base = routed.join(faq_text, F.col("faq_id") == F.col("_fid"), "left")
     fixed = (F.when(F.col("intent") == "greeting", F.lit("Hello! Ask me about collections by year or region."))
              .when(F.col("intent") == "help", F.lit("Ask about national totals, regions, top provinces, growth, "
