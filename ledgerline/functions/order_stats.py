@@ -18,7 +18,7 @@ from ledgerline.session import work_dir
 
 
 def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame,
-                    buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+                    buckets: int = 64, accuracy: int = 1_000) -> DataFrame:
     """For each row (by..., ``_k``) of ``positions``, the ``value`` at 1-based position
     ``_k`` of its group's ascending order (NULL values excluded).
 

@@ -76,13 +76,13 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str,
-              buckets: int = 32, salts: int = 16, accuracy: int = 10_000) -> DataFrame:
+              buckets: int = 32, salts: int = 16, accuracy: int = 1_000) -> DataFrame:
     """Add ``out`` = RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) as bigint."""
     return ranks_desc(df, [(list(by), out)], value, buckets, salts, accuracy)
 
 
 def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], value: str,
-               buckets: int = 32, salts: int = 16, accuracy: int = 10_000) -> DataFrame:
+               buckets: int = 32, salts: int = 16, accuracy: int = 1_000) -> DataFrame:
     """Add one RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) column per
     (by, out) grouping, as bigint; NULL group values form one group.
 
@@ -95,6 +95,8 @@ def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], va
        buckets, taken from a small per-(group, bucket) count table.
     List groupings from coarse to fine (e.g. year, then year and region): the finer
     windows reuse the coarser one's shuffle, since its keys are a subset of theirs.
+    Cut points only balance bucket sizes (ranks are exact whatever they are), so a small
+    sketch ``accuracy`` suffices.
     """
     v = F.col(value)
     probs = [i / buckets for i in range(1, buckets)]
