@@ -3,10 +3,12 @@
 The winning update per (particulars, year) is the same aggregate as in the batch merge
 (max of received_at, update_id), kept in Structured Streaming's checkpointed state store,
 so an update arriving late with an older received_at never displaces a newer one, and
-a restart resumes from the checkpoint without loss. Each micro-batch emits the keys
-whose winner changed; ``foreachBatch`` upserts them into a winners table (one committed
-version per batch, key-unique). The merged panel is the loaded panel with the current
-winners applied, exactly as in the batch merge.
+a restart resumes from the checkpoint without loss. Each micro-batch emits only the keys
+whose winner changed; ``foreachBatch`` appends them as one committed part of a winners
+log, so a batch costs what it changed, not the table size. Readers take the latest
+entry per key over the log (the same aggregate), which also makes a replayed batch
+harmless. The merged panel is the loaded panel with the current winners applied,
+exactly as in the batch merge.
 """
 
 from __future__ import annotations
@@ -21,17 +23,9 @@ WINNERS_SCHEMA = ("particulars string, year int, region string, row_type string,
                   "received_at timestamp, update_id long")
 
 
-def _upsert_winners(batch: DataFrame, batch_id: int, winners_dir: str) -> None:
-    spark = batch.sparkSession
+def _append_winners(batch: DataFrame, batch_id: int, winners_dir: str) -> None:
     changed = batch.select(*[c.split()[0] for c in WINNERS_SCHEMA.split(", ")])
-    current = writers.current_version(spark, winners_dir)
-    if current is None:
-        merged = changed
-    else:
-        old = spark.read.parquet(current)
-        keys = changed.select("particulars", "year")
-        merged = old.join(keys, ["particulars", "year"], "left_anti").unionByName(changed)
-    writers.commit_version(merged, winners_dir, "parquet", {"compression": "zstd"})
+    writers.append_part(changed, winners_dir, batch_id, options={"compression": "zstd"})
 
 
 def start_update_merge(updates_stream: DataFrame, winners_dir: str, checkpoint_dir: str,
@@ -40,17 +34,16 @@ def start_update_merge(updates_stream: DataFrame, winners_dir: str, checkpoint_d
     winners = panel.latest_updates(updates_stream)
     writer = (winners.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, bid: _upsert_winners(df, bid, winners_dir)))
+              .foreachBatch(lambda df, bid: _append_winners(df, bid, winners_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
 def current_winners(spark: SparkSession, winners_dir: str) -> DataFrame:
-    path = writers.current_version(spark, winners_dir)
-    if path is None:
-        return spark.createDataFrame([], WINNERS_SCHEMA)
-    return spark.read.parquet(path)
+    """The winning update per key over every committed part of the winners log."""
+    log = writers.read_appended(spark, winners_dir, WINNERS_SCHEMA)
+    return panel.latest_updates(log).select(*[c.split()[0] for c in WINNERS_SCHEMA.split(", ")])
 
 
 def merged_panel(spark: SparkSession, loaded: DataFrame, winners_dir: str) -> DataFrame:
