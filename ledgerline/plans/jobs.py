@@ -457,3 +457,14 @@ def dashboard_refresh(spark: SparkSession, folder: str, f: Filters = Filters(),
                        "row_types": list(f.row_types), "metric": f.metric})
     rows.append(("filters", 1, meta))
     return spark.createDataFrame(rows, "dataset string, rows long, path string")
+
+
+def run_customer_clean(spark: SparkSession, raw: DataFrame, out_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Clean the customer table, commit it as Parquet under ``out_dir`` and report the row
+    counts before and after the per-id dedupe: (stage, rows)."""
+    clean = customers.clean_customers(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    path = writers.commit_version(clean, f"{out_dir}/customers_clean", "parquet", {"compression": "snappy"},
+                                  sort_by=["customer_id"])
+    before = raw.count()
+    after = spark.read.parquet(path).count()
+    return spark.createDataFrame([("raw", before), ("deduplicated", after)], "stage string, rows long")
