@@ -63,9 +63,12 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
-def read_stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one input table as a stream of new files (declared schema required)."""
+def read_stream_table(spark: SparkSession, landing: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read arriving Parquet files of one table as a stream, with its declared schema.
+
+    ``landing`` is a folder or glob of arrival folders; ``max_files`` bounds the files
+    taken per micro-batch (the source takes files in arrival order)."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(landing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import panel as panel_ops
 from ledgerline.plans import questions as q_plans
 from ledgerline.plans import sheets as s_plans
-from ledgerline.sources.tables import SCHEMAS, read_table
+from ledgerline.sources.tables import read_stream_table, read_table
 from ledgerline.streaming import questions as q_stream
 from ledgerline.streaming import sheets as s_stream
 from ledgerline.streaming import updates as u_stream
@@ -23,7 +23,7 @@ def _land(df, landing, order, pieces, start, stop):
 
 
 def _stream(spark, name, landing):
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+    return read_stream_table(spark, f"{landing}/*", name, 1)
 
 
 def test_update_stream_matches_batch_merge(spark, sf_small, scratch_dir):
