@@ -61,3 +61,18 @@ def ensure_local_parent(path: str) -> None:
     """Create the parent folder of a local path (no-op for remote URIs)."""
     if "://" not in path:
         os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized to the input: scan splits of ``partition_bytes``, and enough shuffle
+    partitions that each holds about one split before AQE coalesces the small ones, so
+    sorts and windows fit executor memory instead of spilling heavily. Skew-join
+    splitting stays on for hot keys."""
+    shuffle = max(cores * 2, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }

@@ -134,3 +134,24 @@ def test_window_rank_agrees_on_real_panel_rows(spark, sf_small):
     joined = mine.join(plain, ["particulars", "year"])
     assert joined.where("r <> national_rank").count() == 0
     assert joined.count() == mine.count()
+
+
+def test_panel_load_with_one_key_holding_a_third_of_rows(spark):
+    from ledgerline.operators.panel import load_panel
+    t0 = dt.datetime(2025, 1, 1)
+    rows = []
+    # Made-up feed: a hot key delivered 300 times (copies and restatements, one NULL
+    # amount, ties on amount broken by load time, then by record id), plus 600 plain rows.
+    for i in range(300):
+        amount = None if i == 0 else float(i % 7)
+        rows.append((i % 150, " Hot Entity ", "R", "province_city", 2020, amount, t0 + dt.timedelta(days=i % 5)))
+    for i in range(600):
+        rows.append((1000 + i, f"E{i % 200}", "R", "province_city", 2005 + i // 200, float(i), t0))
+    df = spark.createDataFrame(rows, "record_id long, particulars string, region string, row_type string, "
+                                     "year int, amount_millions double, loaded_at timestamp")
+    got = {(r["particulars"], r["year"]): r for r in load_panel(df).collect()}
+    assert len(got) == 601
+    hot = got[("Hot Entity", 2020)]
+    candidates = [r for r in rows if r[1].strip() == "Hot Entity" and r[5] is not None]
+    best = max(candidates, key=lambda r: (r[5], r[6], r[0]))
+    assert (hot["amount_millions"], hot["loaded_at"], hot["record_id"]) == (best[5], best[6], best[0])

@@ -29,3 +29,11 @@ def test_read_panel_json_array(spark, scratch_dir):
         json.dump(rows, fh)
     df = read_panel_file(spark, path, "json")
     assert df.count() == 1 and dict(df.dtypes)["year"] == "int"
+
+
+def test_scale_conf_grows_with_input():
+    from ledgerline.session import scale_conf
+    small = scale_conf(10 * 1024 ** 2, 8)
+    big = scale_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
