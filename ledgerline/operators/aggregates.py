@@ -233,3 +233,16 @@ def region_growth_contributions(enriched: DataFrame) -> DataFrame:
     return out.select("region", "year", "particulars", F.round("change", 6).alias("change"),
                       F.round("region_change", 6).alias("region_change"),
                       F.round(share, 2).alias("contribution_pct"))
+
+
+def province_volatility(enriched: DataFrame) -> DataFrame:
+    """Per province or city (particulars, region): how many years carry a growth figure,
+    the sample standard deviation of year-on-year growth (round 4), the worst drop and the
+    best rise (round 2); NULL where there are too few figures. One partial aggregate."""
+    yoy = F.col("yoy_pct")
+    return (enriched.where(F.col("row_type") == "province_city")
+            .groupBy("particulars", "region")
+            .agg(F.count(yoy).alias("growth_years"),
+                 F.round(F.stddev_samp(yoy), 4).alias("yoy_stddev"),
+                 F.round(F.min(yoy), 2).alias("worst_drop_pct"),
+                 F.round(F.max(yoy), 2).alias("best_rise_pct")))

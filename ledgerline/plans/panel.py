@@ -132,3 +132,8 @@ def validation_top_lists(spark: SparkSession, folder: str) -> DataFrame:
 def region_growth_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Provinces' contributions to their region's yearly change."""
     return aggregates.region_growth_contributions(enriched_panel(spark, folder))
+
+
+def province_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each province's year-on-year growth, to flag unstable reporting units."""
+    return aggregates.province_volatility(enriched_panel(spark, folder))

@@ -36,3 +36,9 @@ def test_region_growth_contributions_match_sql(spark, data_root):
         folder = f"{data_root}/{name}"
         assert_same_rows(plans.region_growth_contributions(spark, folder), duck(folder),
                          sql.REGION_GROWTH_CONTRIBUTIONS_SQL)
+
+
+def test_province_volatility_matches_sql(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        assert_same_rows(plans.province_volatility(spark, folder), duck(folder), sql.PROVINCE_VOLATILITY_SQL)
