@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import compound_growth_pct, pct_change
-from ledgerline.functions.ranking import join_lookup, top_k
+from ledgerline.functions.ranking import join_lookup, top_k, top_k_per_group
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 
 ENTITY = ["particulars", "region", "row_type"]
@@ -246,3 +246,20 @@ def province_volatility(enriched: DataFrame) -> DataFrame:
                  F.round(F.stddev_samp(yoy), 4).alias("yoy_stddev"),
                  F.round(F.min(yoy), 2).alias("worst_drop_pct"),
                  F.round(F.max(yoy), 2).alias("best_rise_pct")))
+
+
+def region_concentration_trend(enriched: DataFrame, k: int = 3) -> DataFrame:
+    """Per (region, year) of province rows: the total, the sum of the k largest amounts
+    (ties to the smaller particulars) and their share of the total, round 2 (NULL when
+    the total is NULL or 0). The top k per group come from a bounded per-group top-k, the
+    totals from a partial aggregate; both are keyed by (region, year)."""
+    prov = enriched.where((F.col("row_type") == "province_city") & F.col("amount_millions").isNotNull()) \
+        .select("region", "year", "particulars", "amount_millions")
+    totals = prov.groupBy("region", "year").agg(F.sum("amount_millions").alias("region_total"),
+                                                F.count(F.lit(1)).alias("provinces"))
+    tops = top_k_per_group(prov, ["region", "year"], [F.col("amount_millions").desc(), F.col("particulars")], k) \
+        .groupBy("region", "year").agg(F.sum("amount_millions").alias(f"top{k}_total"))
+    out = join_lookup(totals, tops, ["region", "year"])
+    share = F.when(F.col("region_total") != 0, F.col(f"top{k}_total") / F.col("region_total") * F.lit(100.0))
+    return out.select("region", "year", "provinces", F.round("region_total", 4).alias("region_total"),
+                      F.round(f"top{k}_total", 4).alias(f"top{k}_total"), F.round(share, 2).alias(f"top{k}_share_pct"))

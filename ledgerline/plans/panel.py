@@ -137,3 +137,8 @@ def region_growth_contributions(spark: SparkSession, folder: str) -> DataFrame:
 def province_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Spread of each province's year-on-year growth, to flag unstable reporting units."""
     return aggregates.province_volatility(enriched_panel(spark, folder))
+
+
+def region_concentration_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each region's yearly total held by its three largest provinces."""
+    return aggregates.region_concentration_trend(enriched_panel(spark, folder))

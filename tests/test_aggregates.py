@@ -42,3 +42,10 @@ def test_province_volatility_matches_sql(spark, data_root):
     for name in ("sf0.01", "odd"):
         folder = f"{data_root}/{name}"
         assert_same_rows(plans.province_volatility(spark, folder), duck(folder), sql.PROVINCE_VOLATILITY_SQL)
+
+
+def test_region_concentration_trend_matches_sql(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        folder = f"{data_root}/{name}"
+        assert_same_rows(plans.region_concentration_trend(spark, folder), duck(folder),
+                         sql.REGION_CONCENTRATION_TREND_SQL)
