@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: AQE re-plans joins and coalesces or splits shuffle
 # partitions at run time, and timestamps are read and written in UTC. Coalesced
@@ -36,16 +35,18 @@ def build_session(app_name: str = "ledgerline", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, swapped tables and exports of this session.
 
-    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``). Only when the session
-    has none does it name one under the session's warehouse folder and register it."""
+    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``). A local session that
+    has none gets one under its warehouse folder. On a cluster a missing setting is an
+    error, because executors would each write to their own disk."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        path = _strip_scheme(warehouse).rstrip("/") + "/_ledgerline_work"
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerline_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    return _strip_scheme(path).rstrip("/")
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -53,14 +54,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared working folder and read it back.
 
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote URIs)."""
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+    Later steps then start from stored rows: they read only the columns they need, and a
+    lost executor costs a re-read, not a recomputation."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
