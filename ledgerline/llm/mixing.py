@@ -71,7 +71,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return cells.select(*targets, "tokens", "weight")
 
 
-def mix(docs: DataFrame, dimensions: dict[str, Column], power: float = 0.7, targets: dict[str, DataFrame] | None = None,
+def mix(docs: DataFrame, dimensions: dict[str, Column], power: float = 0.9, targets: dict[str, DataFrame] | None = None,
         id_column: str = "doc_id", text_column: str = "text", seed: int = 0) -> DataFrame:
     """A sample of ``docs`` whose tokens fit the targets, with columns mix_tokens,
     mix_probability and one mix_<dimension> for each dimension.

@@ -117,7 +117,7 @@ def _sketches(size: int):
     return run
 
 
-_NEIGHBOUR_SCHEMA = "a long, b long, bucket long, place long, bits_a long, bits_b long"
+_NEIGHBOUR_SCHEMA = "a long, b long, closeness long, bucket long, place long, bits_a long, bits_b long"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,35 +128,36 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.stack([np.asarray(c).astype(np.int64, copy=False) for c in batch.columns])
         rows = new if held is None else np.concatenate([held, new], axis=1)
         bucket, place, doc, bits_a, bits_b = rows
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64)]
         for step in range(1, REACH + 1):
             near = np.flatnonzero(bucket[step:] == bucket[:-step])
             differing = (np.bitwise_count(bits_a[near] ^ bits_a[near + step])
                          + np.bitwise_count(bits_b[near] ^ bits_b[near + step]))
-            near = near[differing <= MAX_DIFFERING_BITS]
-            found.append(np.stack([doc[near], doc[near + step]]))
-        pairs = np.concatenate(found, axis=1)
-        pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+            close = differing <= MAX_DIFFERING_BITS
+            left, right = doc[near[close]], doc[near[close] + step]
+            closeness = (MAX_DIFFERING_BITS + 1 - differing[close].astype(np.int64)) ** 2
+            found.append(np.stack([np.minimum(left, right), np.maximum(left, right), closeness]))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
         lengths = np.diff(np.r_[starts, len(bucket)])
         full = lengths > REACH + 1
         full[[0, -1]] |= lengths[[0, -1]] > 1  # these may go on in the next batch
         dense = np.repeat(full, lengths)
         none = pa.nulls(pairs.shape[1], pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1]), none, none, none, none],
-                                         names=["a", "b", "bucket", "place", "bits_a", "bits_b"])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), none, none, none, none],
+                                         names=["a", "b", "closeness", "bucket", "place", "bits_a", "bits_b"])
         if dense.any():
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[dense]), pa.nulls(int(dense.sum()), pa.int64()),
+                [pa.array(doc[dense]), *[pa.nulls(int(dense.sum()), pa.int64())] * 2,
                  *(pa.array(x[dense]) for x in (bucket, place, bits_a, bits_b))],
-                names=["a", "b", "bucket", "place", "bits_a", "bits_b"])
+                names=["a", "b", "closeness", "bucket", "place", "bits_a", "bits_b"])
         held = rows[:, -REACH:]
 
 
 def _hub_pairs(dense: DataFrame, pairs: DataFrame) -> DataFrame:
     """Pairs of each dense region's members with its best connected member, for regions of
-    three prefix lengths."""
-    degree = (pairs.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("degree")))
+    three prefix lengths. Close neighbours count most, so an original comes before its copies."""
+    degree = (pairs.select(F.explode(F.array("a", "b")).alias("a"), "closeness").groupBy("a").agg(F.sum("closeness").alias("degree")))
     members = (dense.distinct().join(degree, "a", "left").fillna(0, "degree")
                .withColumn("region", F.explode(F.array(
                    F.xxhash64("bucket"),
@@ -204,17 +205,24 @@ def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent
                              F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "bits_a", "bits_b")
                .repartitionByRange("bucket", "place", "doc_id").sortWithinPartitions("bucket", "place", "doc_id"))
     scanned = materialize(ordered.mapInArrow(_neighbours, _NEIGHBOUR_SCHEMA), "near-neighbours")
-    near = scanned.where("b IS NOT NULL").select("a", "b").distinct()
+    near = scanned.where("b IS NOT NULL").select("a", "b", "closeness").distinct()
     dense = scanned.where("b IS NULL").select("a", "bucket", F.col("place").bitwiseXOR(F.lit(-2**63)).alias("place"),
                                               "bits_a", "bits_b")
-    pairs = near.unionByName(_hub_pairs(dense, near)).distinct()
-
-    # An anchor with many partners is spread over groups, each with its own copy.
-    spread = (pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups")))
-    grouped = (pairs.join(spread, "a")
-               .select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part")))
-    needed = materialize(grouped.select(F.col("a").alias("to"), "part", F.explode(F.array("a", "b")).alias("need")).distinct(),
-                         "near-pairs")
+    pairs = materialize(near.select("a", "b").unionByName(_hub_pairs(dense, near)).distinct(), "near-pairs")
+    links = materialize(_confirmed(docs, pairs, shingle_words, percent), "near-links")
+    # The links show who is really best connected; whoever has not met these hubs does so now.
+    hubs = _hub_pairs(dense, links.withColumn("closeness", F.lit(1))).distinct().join(pairs, ["a", "b"], "left_anti")
+    return links.unionByName(_confirmed(docs, hubs, shingle_words, percent))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose full shingle sets are similar enough.
+
+    An anchor with many partners is spread over groups, each with its own copy of it."""
+    spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups"))
+    grouped = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
+    # Stored, so that Spark knows how few texts are needed.
+    needed = materialize(grouped.select(F.col("a").alias("to"), "part", F.explode(F.array("a", "b")).alias("need")).distinct(), "near-texts")
     texts = (needed.join(docs.select(F.col("doc_id").alias("need"), "text"), "need")
              .select("to", "part", "need", "text")
              .repartition("to", "part").sortWithinPartitions("to", "part", F.col("need") != F.col("to"), "need"))

@@ -38,7 +38,7 @@ class QualityRules:
     min_judged_words: int = 50
     min_reference_words: int = 5000
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.6
+    max_word_distance: float = 0.33
 
 
 def _repeated_words(words: Column, window: int) -> Column:
