@@ -29,6 +29,9 @@ DEPTH = 4
 HASHES = TREES * DEPTH
 #: Neighbours looked at on each side in a tree's order.
 REACH = 3
+#: Further neighbours, of which only those are taken that look very close.
+FAR_REACH = 8
+FAR_DIFFERING_BITS = 10
 #: Of the 96 one-bit samples of two signatures, a pair at 0.8 differs in 10 on average,
 #: and in more than 26 about twice in a million. Other pairs are dropped unconfirmed.
 MAX_DIFFERING_BITS = 26
@@ -129,11 +132,11 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = new if held is None else np.concatenate([held, new], axis=1)
         bucket, place, doc, bits_a, bits_b = rows
         found = [np.empty((3, 0), np.int64)]
-        for step in range(1, REACH + 1):
+        for step in range(1, FAR_REACH + 1):
             near = np.flatnonzero(bucket[step:] == bucket[:-step])
             differing = (np.bitwise_count(bits_a[near] ^ bits_a[near + step])
                          + np.bitwise_count(bits_b[near] ^ bits_b[near + step]))
-            close = differing <= MAX_DIFFERING_BITS
+            close = differing <= (MAX_DIFFERING_BITS if step <= REACH else FAR_DIFFERING_BITS)
             left, right = doc[near[close]], doc[near[close] + step]
             closeness = (MAX_DIFFERING_BITS + 1 - differing[close].astype(np.int64)) ** 2
             found.append(np.stack([np.minimum(left, right), np.maximum(left, right), closeness]))
@@ -151,7 +154,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(doc[dense]), *[pa.nulls(int(dense.sum()), pa.int64())] * 2,
                  *(pa.array(x[dense]) for x in (bucket, place, bits_a, bits_b))],
                 names=["a", "b", "closeness", "bucket", "place", "bits_a", "bits_b"])
-        held = rows[:, -REACH:]
+        held = rows[:, -FAR_REACH:]
 
 
 def _hub_pairs(dense: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -208,22 +211,14 @@ def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent
     near = scanned.where("b IS NOT NULL").select("a", "b", "closeness").distinct()
     dense = scanned.where("b IS NULL").select("a", "bucket", F.col("place").bitwiseXOR(F.lit(-2**63)).alias("place"),
                                               "bits_a", "bits_b")
-    pairs = materialize(near.select("a", "b").unionByName(_hub_pairs(dense, near)).distinct(), "near-pairs")
-    links = materialize(_confirmed(docs, pairs, shingle_words, percent), "near-links")
-    # The links show who is really best connected; whoever has not met these hubs does so now.
-    hubs = _hub_pairs(dense, links.withColumn("closeness", F.lit(1))).distinct().join(pairs, ["a", "b"], "left_anti")
-    return links.unionByName(_confirmed(docs, hubs, shingle_words, percent))
+    pairs = near.select("a", "b").unionByName(_hub_pairs(dense, near)).distinct()
 
-
-def _confirmed(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose full shingle sets are similar enough.
-
-    An anchor with many partners is spread over groups, each with its own copy of it."""
+    # An anchor with many partners is spread over groups, each with its own copy.
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups"))
     grouped = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-    # Stored, so that Spark knows how few texts are needed.
-    needed = materialize(grouped.select(F.col("a").alias("to"), "part", F.explode(F.array("a", "b")).alias("need")).distinct(), "near-texts")
-    texts = (needed.join(docs.select(F.col("doc_id").alias("need"), "text"), "need")
+    needed = grouped.select(F.col("a").alias("to"), "part", F.explode(F.array("a", "b")).alias("need")).distinct()
+    # The texts needed grow with the corpus: plan the join as for a large one at every size.
+    texts = (needed.hint("merge").join(docs.select(F.col("doc_id").alias("need"), "text"), "need")
              .select("to", "part", "need", "text")
              .repartition("to", "part").sortWithinPartitions("to", "part", F.col("need") != F.col("to"), "need"))
     return texts.mapInArrow(_confirm(shingle_words, percent), "a long, b long")
