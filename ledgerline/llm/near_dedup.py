@@ -216,7 +216,8 @@ def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent
     # An anchor with many partners is spread over groups, each with its own copy.
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups"))
     grouped = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-    needed = grouped.select(F.col("a").alias("to"), "part", F.explode(F.array("a", "b")).alias("need")).distinct()
+    needed = grouped.select(F.col("a").alias("to"), "part", F.col("b").alias("need")).unionByName(
+        grouped.select(F.col("a").alias("to"), "part", F.col("a").alias("need")).distinct())
     # The texts needed grow with the corpus: plan the join as for a large one at every size.
     texts = (needed.hint("merge").join(docs.select(F.col("doc_id").alias("need"), "text"), "need")
              .select("to", "part", "need", "text")

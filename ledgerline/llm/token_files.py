@@ -18,6 +18,7 @@ A token folder holds two Parquet tables:
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_TEXT_BYTES = 16 << 10
 BLOCK_BYTES = 4 << 20
 LEVEL = 3
+#: Words of text that are held while the tokenizer is asked about the new ones among them.
+ASK_WORDS = 500_000
 
 _BLOCKS = ("part int, block int, first_id long, last_id long, dict_hash string, doc_ids array<long>, "
            "counts array<long>, offsets array<long>, data binary")
@@ -54,21 +57,28 @@ class WordEncoder:
         self.tokenizer, self.kind, self.keep = Tokenizer.from_str(data), f"<u{id_bytes}", keep
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian bytes."""
-        out = []
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian bytes. New words of many texts are asked for at once."""
+        waiting, held, new = [], 0, set()
         for text in texts:
-            pieces = self._pieces(text) if text else []
-            if new := {*pieces} - self.known.keys():
-                if len(self.known) > self.keep:
-                    self.known.clear()
-                    new = {*pieces}
-                self._learn(new)
-            out.append(b"".join(map(self.known.__getitem__, pieces)))
-        return out
+            waiting.append(self._pieces(text.as_py() or ""))
+            held += len(waiting[-1])
+            new.update(waiting[-1])
+            if held > ASK_WORDS:
+                yield from self._encoded(waiting, new)
+                waiting, held, new = [], 0, set()
+        yield from self._encoded(waiting, new)
+
+    def _encoded(self, texts: list[list[str]], pieces: set[str]) -> list[bytes]:
+        if len(self.known) > self.keep:
+            self.known.clear()
+        self._learn(pieces - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
+        if not text:
+            return []
         if _SPACE_RUN.search(text):
             return ["\x00" + piece for piece in _BEFORE_SPACE.split(text)]
         return ("\x00" + text.replace("\n", " \x00\n \x00")).split(" ")
@@ -89,6 +99,7 @@ def _encoder(data: str, id_bytes: int) -> WordEncoder:
     """This worker's encoder: it serves all tasks that use the same tokenizer."""
     key = hashlib.sha256(data.encode()).hexdigest()
     if key not in _ENCODERS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         _ENCODERS[key] = WordEncoder(data, id_bytes)
     return _ENCODERS[key]
 
@@ -96,8 +107,8 @@ def _encoder(data: str, id_bytes: int) -> WordEncoder:
 def _train_dictionary(docs: DataFrame, tokenizer, id_bytes: int) -> bytes:
     def run(batches):
         for batch in batches:
-            ids = _encoder(tokenizer.value, id_bytes).encode(batch.column(0).to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
+            ids = _encoder(tokenizer.value, id_bytes).encode(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array([*ids], pa.binary())], names=["ids"])
 
     short = docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
     sample = short.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select("text")
@@ -123,8 +134,8 @@ def _compressed(tokenizer, end_id: int, id_bytes: int, dictionary: bytes, dict_h
         kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string(), many, many, many, pa.binary()]
         names = [x.split()[0] for x in _BLOCKS.split(", ")]
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode([text.as_py()])[0] + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                ids += end
                 docs.append(doc)
                 counts.append(len(ids) // id_bytes)
                 data.append(pack.compress(ids))

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgerline.llm.token_files import WordEncoder, read_token_ids, token_index, write_token_files
@@ -21,7 +22,7 @@ _ODD = ["", " ", "a", " a", "a ", "a  b", "a\nb", "a \n b", "a\n\nb", "a.\nThe b
 def test_word_by_word_equals_whole_texts():
     data = _tokenizer()
     whole, words = Tokenizer.from_str(data), WordEncoder(data, 2, keep=20)
-    for text, ids in zip(_ODD, words.encode(_ODD), strict=True):
+    for text, ids in zip(_ODD, words.encode(pa.array(_ODD)), strict=True):
         assert np.frombuffer(ids, "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
