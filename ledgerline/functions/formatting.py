@@ -20,8 +20,8 @@ def fmt_magnitude(col: Column, decimals: int = 2) -> Column:
 
 
 def fmt_pct(col: Column, decimals: int = 1) -> Column:
-    """Signed percent text: '+12.3%', '-4.0%'; NULL stays NULL."""
-    sign = F.when(col > 0, F.lit("+")).otherwise(F.lit(""))
+    """Signed percent text: '+12.3%', '+0.0%', '-4.0%'; NULL stays NULL."""
+    sign = F.when(col >= 0, F.lit("+")).otherwise(F.lit(""))
     return F.when(col.isNotNull(), F.concat(sign, F.format_string(f"%.{decimals}f", col), F.lit("%")))
 
 

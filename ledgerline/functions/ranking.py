@@ -1,4 +1,4 @@
-"""Ranking, top-k and small-side join helpers that stay parallel on skewed keys.
+"""Ranking, top-k and join helpers that stay parallel on skewed keys.
 
 Ranks over low-cardinality groups (a year, a region) would put a whole group into one
 window task. ``rank_desc`` instead splits every group into value buckets cut at global
@@ -10,33 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a derived table, count it, and mark it for broadcast only if it has at most
-    ``max_rows`` rows; a larger table is returned as is for a shuffle join. Costs one
-    extra job, so it is kept for tables that are also reused after the check."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition equating ``cols`` of both sides with NULL equal to NULL."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a derived lookup table on ``keys`` (NULL keys match NULL keys); keys appear
     once in the output.

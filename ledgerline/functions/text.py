@@ -14,10 +14,6 @@ def squish(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, _WS + "+", " "), r"^ | $", "")
 
 
-def blank_to_null(col: Column) -> Column:
-    """NULL when the text is null or empty after trimming spaces, else the text unchanged."""
-    return F.when(F.trim(col) != "", col)
-
 
 def is_missing(col: Column) -> Column:
     """True when the value is null or empty after trimming spaces."""

@@ -153,7 +153,7 @@ def kpi_by_year(clean: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
         net("rolling_3yr_avg").alias("net_rolling_3yr"),
         _pick("particulars", p.gross_label, "amount_millions").alias("gross_collection"),
         F.coalesce(F.abs(_pick("particulars", p.refund_label, "amount_millions")), F.lit(0.0)).alias("tax_refund"),
-        _largest(is_region, "particulars", "amount_millions").alias("_top_region"),
+        _largest(is_region, "region", "amount_millions").alias("_top_region"),
         _largest(F.col("row_type") == "province_city", "particulars", "amount_millions", "region")
         .alias("_top_province"),
     )
@@ -161,7 +161,7 @@ def kpi_by_year(clean: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
         "year", "net_collection", "net_yoy_pct", "net_yoy_change", "net_rolling_3yr", "gross_collection",
         "tax_refund",
         _r4(F.col("gross_collection") - F.col("tax_refund")).alias("net_check"),
-        F.col("_top_region.particulars").alias("top_region"),
+        F.col("_top_region.region").alias("top_region"),
         F.col("_top_region.amount_millions").alias("top_region_amount"),
         F.col("_top_province.particulars").alias("top_province"),
         F.col("_top_province.amount_millions").alias("top_province_amount"),

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ranking import checked_broadcast, top_k
+from ledgerline.functions.ranking import top_k
 from ledgerline.functions.text import strip_ws
 from ledgerline.params import DEFAULT_PANEL, Filters, PanelParams
 
@@ -107,9 +107,9 @@ def yoy_series(panel: DataFrame, f: Filters = Filters(), p: PanelParams = DEFAUL
 
 def yoy_grid(series: DataFrame) -> DataFrame:
     """Every (year, region) pair of the years and regions present, gaps as NULL. The grid
-    is the product of two distinct lists; the year list is broadcast after a size check."""
+    is the product of two distinct lists; the year list is no longer than the panel has years."""
     regions = series.select("region").distinct()
-    years = checked_broadcast(series.select("year").distinct())
+    years = F.broadcast(series.select("year").distinct())
     grid = regions.crossJoin(years)
     values = series.select("year", "region", "yoy_pct")
     return grid.join(values, ["year", "region"], "left").select("year", "region", "yoy_pct")

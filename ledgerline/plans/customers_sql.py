@@ -1,17 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what the customer queries return.
 
 The cleaning statement takes the run date as the literal placeholder ``{run_date}``;
-``cleaned_customers_sql`` fills it in.
+``cleaned_customers_sql`` fills it in. It calls ``title_case``, which the connection must define.
 """
 
 NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 COLS = "customer_id, full_name, email, region, segment, revenue, order_count, signup_date, status"
 
 
-def _title(x: str) -> str:
-    return f"array_to_string(list_transform(string_split(lower({x}), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')"
-
-
 MISSING_BY_COLUMN_SQL = f"""
 SELECT column_name, missing, total_rows FROM (
   UNPIVOT (SELECT count(*) AS total_rows,
@@ -63,9 +59,9 @@ d AS (
       revenue DESC NULLS LAST, order_count DESC NULLS LAST, signup_date DESC NULLS LAST, status DESC NULLS LAST) AS rn
     FROM r) WHERE rn = 1)
 SELECT trim(customer_id) AS customer_id,
-  coalesce({_title('trim(full_name)')}, 'Unknown') AS full_name,
+  coalesce(title_case(trim(full_name)), 'Unknown') AS full_name,
   CASE WHEN trim(email) = '' THEN NULL ELSE lower(trim(email)) END AS email,
-  CASE WHEN upper(trim(region)) IN ('CMR', 'HAR', 'RAR') THEN upper(trim(region)) ELSE {_title('trim(region)')} END
+  CASE WHEN upper(trim(region)) IN ('CMR', 'HAR', 'RAR') THEN upper(trim(region)) ELSE title_case(trim(region)) END
     AS region,
   upper(trim(segment)) AS segment,
   coalesce(CASE WHEN regexp_full_match(regexp_replace(revenue, '[,\\s]', '', 'g'), '{NUM}')

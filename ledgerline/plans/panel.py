@@ -4,6 +4,7 @@ lazy DataFrame built from the collections feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import aggregates, enrich, panel
 from ledgerline.params import DEFAULT_PANEL, PanelParams
@@ -142,3 +143,18 @@ def province_volatility(spark: SparkSession, folder: str) -> DataFrame:
 def region_concentration_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each region's yearly total held by its three largest provinces."""
     return aggregates.region_concentration_trend(enriched_panel(spark, folder))
+
+
+def national_trend_view(spark: SparkSession, folder: str, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """The net national total per year with its growth; also registered as the view
+    ``v_national_trend`` for later queries of the session."""
+    rows = enriched_panel(spark, folder, p).where(F.col("particulars") == p.net_label)
+    view = rows.select("year", F.col("amount_millions").alias("net_collection"), "yoy_pct",
+                       F.col("national_total").alias("gross_national")).orderBy("year")
+    view.createOrReplaceTempView("v_national_trend")
+    return view
+
+
+def panel_head(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the enriched panel by year and particulars, for a look after a load."""
+    return enriched_panel(spark, folder).orderBy("year", "particulars").limit(n)

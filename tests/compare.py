@@ -12,9 +12,14 @@ TABLES = ["collection_records", "collection_updates", "sheet_rows", "customer_ro
           "region_catalog", "faq_entries"]
 
 
+def _title_case(text: str) -> str:
+    return " ".join(word.capitalize() for word in text.split(" "))
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.create_function("title_case", _title_case, ["VARCHAR"], "VARCHAR")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):

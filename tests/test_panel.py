@@ -27,3 +27,14 @@ def test_panel_query_matches_sql(spark, sf_mid, query, statement):
 def test_panel_query_on_odd_rows(spark, data_root, query, statement):
     folder = f"{data_root}/odd"
     assert_same_rows(query(spark, folder), duck(folder), statement)
+
+
+def test_trend_view_and_head_rows(spark, sf_small):
+    trend = plans.national_trend_view(spark, sf_small).collect()
+    stored = {(r["year"], r["amount_millions"], r["yoy_pct"]) for r in plans.panel_enrich(spark, sf_small).where(
+        "particulars = 'Total Collection - Net of Tax Refund'").collect()}
+    assert [r["year"] for r in trend] == sorted(r["year"] for r in trend)
+    assert {(r["year"], r["net_collection"], r["yoy_pct"]) for r in trend} == stored
+    assert spark.table("v_national_trend").count() == len(trend)
+    whole = sorted((r["year"], r["particulars"]) for r in plans.panel_enrich(spark, sf_small).collect())
+    assert [(r["year"], r["particulars"]) for r in plans.panel_head(spark, sf_small, 7).collect()] == whole[:7]

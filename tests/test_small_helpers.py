@@ -7,10 +7,10 @@ from ledgerline.sources.catalog import describe, list_objects, read_panel_file
 
 def test_formatting(spark):
     df = spark.createDataFrame([(2500000.0, 12.345, "Region IV-A (Lakeshore)"), (-1500.0, -4.0, "Others"),
-                                (12.5, None, "Region X")], "a double, p double, r string")
+                                (12.5, None, "Region X"), (1.0, 0.0, "")], "a double, p double, r string")
     got = df.select(fmt_magnitude(df.a).alias("m"), fmt_pct(df.p).alias("p"), short_region(df.r).alias("r")).collect()
     assert [tuple(r) for r in got] == [("2.50T", "+12.3%", "Lakeshore"), ("-1.50B", "-4.0%", "Others"),
-                                       ("12.50M", None, "Region X")]
+                                       ("12.50M", None, "Region X"), ("1.00M", "+0.0%", "")]
 
 
 def test_catalog_and_describe(spark):
