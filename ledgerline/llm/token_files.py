@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,13 +38,15 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_TEXT_BYTES = 16 << 10
 BLOCK_BYTES = 4 << 20
 LEVEL = 3
-#: Words of text that are held while the tokenizer is asked about the new ones among them.
-ASK_WORDS = 500_000
+#: Bytes of text that are held while the tokenizer is asked about the new words in them.
+ASK_BYTES = 8 << 20
+ROW_WORDS = 200
 
 _BLOCKS = ("part int, block int, first_id long, last_id long, dict_hash string, doc_ids array<long>, "
            "counts array<long>, offsets array<long>, data binary")
-_SPACE_RUN = re.compile(r"\s\s|\x00")
+_SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}|\x00"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+_MARKED = re.compile(r"(.*[0-9A-Za-zÀ-ÖØ-öø-ɏ])([!#$%&*,.:;?]+)", re.DOTALL)
 
 
 class WordEncoder:
@@ -54,42 +57,67 @@ class WordEncoder:
     kept under their text without that space; those that had none begin with a NUL."""
 
     def __init__(self, data: str, id_bytes: int, keep: int = 500_000):
-        self.tokenizer, self.kind, self.keep = Tokenizer.from_str(data), f"<u{id_bytes}", keep
+        self.tokenizer, self.kind, self.keep = Tokenizer.from_str(data), np.dtype(f"<u{id_bytes}"), keep
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian bytes. New words of many texts are asked for at once."""
-        waiting, held, new = [], 0, set()
-        for text in texts:
-            waiting.append(self._pieces(text.as_py() or ""))
-            held += len(waiting[-1])
-            new.update(waiting[-1])
-            if held > ASK_WORDS:
-                yield from self._encoded(waiting, new)
-                waiting, held, new = [], 0, set()
-        yield from self._encoded(waiting, new)
-
-    def _encoded(self, texts: list[list[str]], pieces: set[str]) -> list[bytes]:
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy()) // ASK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            yield from self._encoded(texts.slice(start, end - start))
+
+    def _encoded(self, texts: pa.Array) -> list[bytes]:
+        spaced_out = pc.match_substring_regex(texts, _SPACE_RUN)
+        lines = pc.replace_substring(texts.filter(pc.invert(spaced_out)), "\n", " \x00\n \x00")
+        plain = iter(self._joined(pc.split_pattern(pc.binary_replace_slice(lines, 0, 0, "\x00"), " ")))
+        cut = [["\x00" + piece for piece in _BEFORE_SPACE.split(t)] for t in texts.filter(spaced_out).to_pylist()]
+        other = iter(self._joined(pa.array(cut, pa.list_(pa.large_string()))))
+        return [next(other if odd else plain) for odd in spaced_out.to_pylist()]
+
+    def _joined(self, texts: pa.ListArray) -> list[bytes]:
+        """The ids of texts that are given as lists of pieces."""
+        if not len(texts):
+            return []
+        pieces = texts.values.dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        self._learn(names)
+        ids = pa.array([self.known[name] for name in names], pa.large_binary()).take(pieces.indices)
+        edges = np.frombuffer(ids.buffers()[1], np.int64)[texts.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in zip(edges, edges[1:], strict=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
         if len(self.known) > self.keep:
             self.known.clear()
-        self._learn(pieces - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if not text:
-            return []
-        if _SPACE_RUN.search(text):
-            return ["\x00" + piece for piece in _BEFORE_SPACE.split(text)]
-        return ("\x00" + text.replace("\n", " \x00\n \x00")).split(" ")
-
-    def _learn(self, pieces: set[str]) -> None:
-        # a comma or stop after a letter is encoded by itself
-        stems = {p: p[:-1] for p in pieces if len(p) > 2 and p[-1] in ",." and p[-2].isalpha()}
-        asked = [p for p in {*pieces, *stems.values(), "\x00,", "\x00."} - stems.keys() if p not in self.known]
-        found = self.tokenizer.encode_batch_fast([p[1:] if p[:1] == "\x00" else " " + p for p in asked], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(asked, found, strict=True))
-        self.known.update((p, self.known[stem] + self.known["\x00" + p[-1]]) for p, stem in stems.items())
+        new = {p for p in pieces if p not in self.known}
+        # marks behind a letter or digit are encoded by themselves
+        marked = {p: found.groups() for p in new if (found := _MARKED.fullmatch(p))}
+        parts = new - marked.keys()
+        for stem, marks in marked.values():
+            parts.update((stem, "\x00" + marks))
+        parts -= self.known.keys()
+        words = [p for p in parts if p and p[0] != "\x00" and not p[-1].isspace()]
+        alone = [p for p in parts if not p or p[0] == "\x00" or p[-1].isspace()]
+        # One call for a row of words costs less than one for each: every word begins with its space.
+        rows = [words[i:i + ROW_WORDS] for i in range(0, len(words), ROW_WORDS)]
+        for row, ids in zip(rows, self._ask([" " + " ".join(row) for row in rows]), strict=True):
+            starts = np.flatnonzero(self.begins_with_space[ids])
+            if len(starts) != len(row):
+                alone += row
+                continue
+            data, edges = ids.tobytes(), [*(starts * self.kind.itemsize).tolist(), ids.nbytes]
+            self.known.update((word, data[start:end]) for word, start, end in zip(row, edges, edges[1:], strict=False))
+        found = self._ask([p[1:] if p[:1] == "\x00" else " " + p for p in alone])
+        self.known.update((p, ids.tobytes()) for p, ids in zip(alone, found, strict=True))
+        self.known.update((p, self.known[stem] + self.known["\x00" + marks]) for p, (stem, marks) in marked.items())
+
+    def _ask(self, texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
