@@ -127,32 +127,45 @@ def append_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
+def new_part(table_dir: str) -> str:
+    """Folder for a part that isn't committed yet: readers ignore it until it is."""
+    return f"{table_dir}/part={new_version_name()}"
+
+
+def commit_part(spark: SparkSession, path: str, batch_id: int | None = None, keys: list[str] | None = None,
+                high: dt.datetime | None = None) -> None:
+    """Make a written part visible. The commit record names the batch, the keys the part
+    covers and an optional high-water time, so a replayed batch can be recognised and
+    readers can pick parts without scanning them."""
+    table_dir, part = path.rsplit("/part=", 1)
+    record = spark.createDataFrame([(part, path, batch_id, keys or [], high,
+                                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], APPEND_LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{table_dir}/{COMMITS}")
+
+
 def append_part(df: DataFrame, table_dir: str, batch_id: int | None = None, keys: list[str] | None = None,
                 fmt: str = "parquet", options: dict[str, str] | None = None,
                 high: dt.datetime | None = None) -> str:
-    """Add ``df`` as one more committed part of an append table. The commit record names
-    the batch, the keys the part covers and an optional high-water time, so a replayed
-    batch can be recognised and readers can pick parts without scanning them."""
-    spark = df.sparkSession
-    part = new_version_name()
-    path = f"{table_dir}/part={part}"
+    """Add ``df`` as one more committed part of an append table."""
+    path = new_part(table_dir)
     writer = df.write.format(fmt).mode("errorifexists")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    record = spark.createDataFrame([(part, path, batch_id, keys or [], high,
-                                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], APPEND_LOG_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{table_dir}/{COMMITS}")
+    commit_part(df.sparkSession, path, batch_id, keys, high)
     return path
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: str | StructType | None = None,
-                  fmt: str = "parquet", paths: list[str] | None = None) -> DataFrame:
+                  fmt: str = "parquet", paths: list[str] | None = None, member: str | None = None) -> DataFrame:
     """Committed parts of an append table (uncommitted leftovers are ignored): all of
-    them, or the given committed part paths."""
+    them, or the given committed part paths. Where parts hold several tables that were
+    committed together, ``member`` names the one to read."""
     if paths is None:
         log = append_log(spark, table_dir)
         paths = [r["path"] for r in log.select("path").distinct().collect()] if log is not None else []
+    if member:
+        paths = [f"{path}/{member}" for path in paths]
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed part in {table_dir}")

@@ -4,9 +4,9 @@ file share its received_at, and a file is ingested once it is complete.
 Each micro-batch stages its rows (one committed part per batch; a replayed batch is
 recognised by its id). A staged file is complete when rows with a later received_at have
 been staged, or when the input is known to be fully read (``flush``). Complete files not
-yet ingested are run through the batch ingest together, and their panel rows, per-file
-report rows and quarantined headerless rows are committed as parts whose commit records
-name the files, so a file is ingested exactly once across stops and restarts.
+yet ingested are run through the batch ingest together. Their names, panel rows, per-file
+report rows and quarantined headerless rows form one part with one commit record: a stop
+before that record leaves nothing visible, and the files are ingested again.
 """
 
 from __future__ import annotations
@@ -19,14 +19,9 @@ from ledgerline.operators import sheets
 from ledgerline.sources import writers
 from ledgerline.sources.tables import SCHEMAS
 
-STAGING, PANEL, REPORT, QUARANTINE = "staging", "panel", "report", "quarantine"
-
-
-def _done_files(spark: SparkSession, out_dir: str) -> set[str]:
-    log = writers.append_log(spark, f"{out_dir}/{REPORT}")
-    if log is None:
-        return set()
-    return {r["f"] for r in log.select(F.explode("keys").alias("f")).distinct().collect()}
+STAGING, INGESTED = "staging", "ingested"
+#: The tables of an ingested part.
+FILES, PANEL, REPORT, QUARANTINE = "files", "panel", "report", "quarantine"
 
 
 def ingest_complete_files(spark: SparkSession, catalog: DataFrame, out_dir: str, final: bool = False,
@@ -38,25 +33,26 @@ def ingest_complete_files(spark: SparkSession, catalog: DataFrame, out_dir: str,
     log = writers.append_log(spark, f"{out_dir}/{STAGING}")
     if log is None:
         return 0
-    parts = log.select("path", "keys", "high").collect()
-    done = _done_files(spark, out_dir)
-    pending_parts = sorted({r["path"] for r in parts if set(r["keys"] or []) - done})
-    if not pending_parts:
+    done = writers.read_appended(spark, f"{out_dir}/{INGESTED}", "source_file string", member=FILES)
+    pending = log.select("path", F.explode("keys").alias("source_file")).join(done, "source_file", "left_anti")
+    parts = [r["path"] for r in pending.select("path").distinct().collect()]
+    if not parts:
         return 0
-    newest = max(r["high"] for r in parts if r["high"] is not None)
-    staged = writers.read_appended(spark, f"{out_dir}/{STAGING}", SCHEMAS["sheet_rows"], paths=pending_parts)
+    staged = writers.read_appended(spark, f"{out_dir}/{STAGING}", SCHEMAS["sheet_rows"], paths=parts)
     files = staged.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
     if not final:
-        files = files.where(F.col("received_at") < F.lit(newest))
-    names = sorted(r["source_file"] for r in files.select("source_file").collect() if r["source_file"] not in done)
-    if not names:
-        return 0
-    rows = staged.where(F.col("source_file").isin(names))
-    writers.append_part(sheets.ingest(rows, catalog), f"{out_dir}/{PANEL}", batch_id, names)
-    writers.append_part(sheets.headerless_files(rows), f"{out_dir}/{QUARANTINE}", batch_id, names)
-    # The report part commits last: its record is what marks the files as ingested.
-    writers.append_part(sheets.ingest_report(rows, catalog), f"{out_dir}/{REPORT}", batch_id, names)
-    return len(names)
+        files = files.where(F.col("received_at") < F.lit(log.agg(F.max("high")).first()[0]))
+    part = writers.new_part(f"{out_dir}/{INGESTED}")
+    files.select("source_file").join(done, "source_file", "left_anti").write.parquet(f"{part}/{FILES}")
+    names = spark.read.schema("source_file string").parquet(f"{part}/{FILES}")
+    count = names.count()
+    if count:
+        rows = staged.join(names, "source_file", "left_semi")
+        sheets.ingest(rows, catalog).write.parquet(f"{part}/{PANEL}")
+        sheets.headerless_files(rows).write.parquet(f"{part}/{QUARANTINE}")
+        sheets.ingest_report(rows, catalog).write.parquet(f"{part}/{REPORT}")
+        writers.commit_part(spark, part, batch_id)
+    return count
 
 
 def _on_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str) -> None:
@@ -91,4 +87,4 @@ def flush(spark: SparkSession, catalog: DataFrame, out_dir: str) -> int:
 def ingested_panel(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("source_file string, row_no long, particulars string, region string, row_type string, year int, "
               "amount_millions double")
-    return writers.read_appended(spark, f"{out_dir}/{PANEL}", schema)
+    return writers.read_appended(spark, f"{out_dir}/{INGESTED}", schema, member=PANEL)

@@ -1,13 +1,13 @@
 """The streams reach the batch results after arriving in pieces, with restarts."""
 
-import os
-
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import panel as panel_ops
 from ledgerline.plans import questions as q_plans
 from ledgerline.plans import sheets as s_plans
+from ledgerline.sources import writers
 from ledgerline.sources.tables import read_stream_table, read_table
 from ledgerline.streaming import questions as q_stream
 from ledgerline.streaming import sheets as s_stream
@@ -65,4 +65,23 @@ def test_sheet_stream_ingests_each_file_once(spark, sf_small, scratch_dir):
     got = s_stream.ingested_panel(spark, out).collect()
     want = s_plans.sheet_ingest(spark, sf_small).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == set(map(tuple, want))
-    assert os.path.isdir(f"{out}/report")
+
+
+@pytest.mark.parametrize("step", ["ingest", "headerless_files", "ingest_report", "commit_part"])
+def test_sheet_ingest_stopped_at_any_step_neither_loses_nor_repeats_rows(spark, sf_small, scratch_dir, monkeypatch, step):
+    rows = read_table(spark, sf_small, "sheet_rows")
+    files = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").limit(4).collect()]
+    rows, catalog = rows.where(F.col("source_file").isin(files)), read_table(spark, sf_small, "region_catalog")
+    writers.append_part(rows, f"{scratch_dir}/{s_stream.STAGING}", 0, files)
+
+    def stop(*_):
+        raise InterruptedError(step)
+    with monkeypatch.context() as patched:
+        patched.setattr(writers if step == "commit_part" else s_stream.sheets, step, stop)
+        with pytest.raises(InterruptedError):
+            s_stream.flush(spark, catalog, scratch_dir)
+    assert s_stream.ingested_panel(spark, scratch_dir).count() == 0
+    assert s_stream.flush(spark, catalog, scratch_dir) == len(files)
+    assert s_stream.flush(spark, catalog, scratch_dir) == 0
+    got = sorted(map(str, s_stream.ingested_panel(spark, scratch_dir).collect()))
+    assert got == sorted(map(str, s_stream.sheets.ingest(rows, catalog).collect()))
