@@ -8,34 +8,43 @@ at a single (possibly hot) value needs no sort at all: its value is the answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ranking import join_lookup
+from ledgerline.functions.ranking import BUCKET_ROWS, bucket_among, join_lookup
 from ledgerline.session import work_dir
 
 
 def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame,
-                    buckets: int = 64, accuracy: int = 1_000) -> DataFrame:
+                    buckets: int = 64, accuracy: int = 1_000, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """For each row (by..., ``_k``) of ``positions``, the ``value`` at 1-based position
     ``_k`` of its group's ascending order (NULL values excluded).
 
-    Returns columns by..., ``_k``, ``value`` (as double); positions outside 1..n give none.
+    A group is cut into at least ``buckets`` buckets, and into more where they would hold
+    over ``bucket_rows`` rows. Returns columns by..., ``_k``, ``value`` (as double); positions outside 1..n give none.
     """
     work_dir(df.sparkSession)
     v = F.col(value).cast("double")
     rows = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    # Checkpointed: the quantile sketch is not deterministic across evaluations, and the
-    # bucket counts and the bucket rows below must see the same cut points.
-    cuts = rows.groupBy(*by).agg(F.percentile_approx("_v", probs, accuracy).alias("_cuts"))
-    cuts = cuts.checkpoint(eager=True)
-    x = join_lookup(rows, cuts, by)
-    below = F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-    on_cut = F.array_contains("_cuts", F.col("_v"))
-    x = x.select(*by, "_v", (below * 2 + on_cut.cast("int")).alias("_bucket"), on_cut.alias("_on_cut"))
+
+    def cut_points(n: int) -> DataFrame:
+        # Checkpointed: the quantile sketch is not deterministic across evaluations, and the
+        # bucket counts and the bucket rows below must see the same cut points.
+        width = math.isqrt(n) + 1
+        found = rows.groupBy(*by).agg(F.count("*").alias("_rows"), F.array_distinct(F.percentile_approx(
+            "_v", [i / n for i in range(1, n)], max(accuracy, 4 * n))).alias("_cuts"))
+        starts = F.sequence(F.lit(1), F.size("_cuts"), F.lit(width))
+        return found.withColumn("_cuts", F.transform(starts, lambda i: F.slice("_cuts", i, width))).checkpoint()
+
+    cuts = cut_points(buckets)
+    needed = -(-(cuts.agg(F.max("_rows")).first()[0] or 0) // bucket_rows)
+    if needed > buckets:
+        cuts = cut_points(needed)
+    bucket, on_cut = bucket_among(F.col("_cuts"), F.col("_v"))
+    x = join_lookup(rows, cuts.drop("_rows"), by).select(*by, "_v", bucket.alias("_bucket"), on_cut.alias("_on_cut"))
 
     stats = x.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_vmin"),
                                           F.max("_on_cut").alias("_single"))

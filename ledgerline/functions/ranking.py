@@ -8,11 +8,16 @@ than a slice of a group, and a hot tied value is spread over salted tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows that a value bucket should hold at most: what one task sorts. Larger inputs get more buckets.
+BUCKET_ROWS = 2_000_000
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a derived lookup table on ``keys`` (NULL keys match NULL keys); keys appear
     once in the output.
@@ -51,19 +56,49 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
 
 
+def bucket_among(cuts: Column, value: Column) -> tuple[Column, Column]:
+    """(bucket, tied) of a value among ascending distinct cut points.
+
+    Buckets ascend with the value. All values between two neighbouring cut points share one,
+    and a value equal to a cut point (tied) has one of its own. ``cuts`` holds the points as rows
+    of equal width, so that only the last point of each row and then one row are compared."""
+    rows_below = F.size(F.filter(cuts, lambda row: F.element_at(row, -1) < value))
+    row = F.coalesce(F.get(cuts, rows_below), F.array().cast("array<double>"))
+    width = F.coalesce(F.size(F.get(cuts, F.lit(0))), F.lit(0))
+    tied = F.array_contains(row, value)
+    return (rows_below * width + F.size(F.filter(row, lambda c: c < value))) * 2 + tied.cast("int"), tied
+
+
+def _cut_points(df: DataFrame, value: str, buckets: int, bucket_rows: int, accuracy: int) -> list[list[float]]:
+    """Quantiles of ``value`` as rows of equal width, enough for buckets of ``bucket_rows`` rows."""
+    def fetch(n: int):
+        return df.agg(F.count(value).alias("n"), F.percentile_approx(
+            value, [i / n for i in range(1, n)], max(accuracy, 4 * n)).alias("cuts")).first()
+    found = fetch(buckets)
+    needed = -(-found["n"] // bucket_rows)
+    if needed > buckets:
+        found = fetch(needed)
+    cuts = sorted({float(c) for c in found["cuts"] or [] if not math.isnan(c)})
+    width = math.isqrt(len(cuts)) + 1
+    return [cuts[i:i + width] for i in range(0, len(cuts), width)]
+
+
 def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str,
-              buckets: int = 32, salts: int = 16, accuracy: int = 1_000) -> DataFrame:
+              buckets: int = 32, salts: int = 16, accuracy: int = 1_000,
+              bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``out`` = RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) as bigint."""
-    return ranks_desc(df, [(list(by), out)], value, buckets, salts, accuracy)
+    return ranks_desc(df, [(list(by), out)], value, buckets, salts, accuracy, bucket_rows)
 
 
 def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], value: str,
-               buckets: int = 32, salts: int = 16, accuracy: int = 1_000) -> DataFrame:
+               buckets: int = 32, salts: int = 16, accuracy: int = 1_000,
+               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add one RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) column per
     (by, out) grouping, as bigint; NULL group values form one group.
 
     Works in three parallel steps:
-    1. global quantile cut points of ``value`` (one small aggregate, fetched once);
+    1. global quantile cut points of ``value``, one for each ``bucket_rows`` rows and at
+       least ``buckets`` (a small aggregate, fetched once);
     2. each row gets a bucket: values strictly between two cut points share a bucket,
        each cut point value (a possibly hot tie) and NULL get a bucket of their own and
        are spread over ``salts`` tasks, since all rows of such a bucket tie;
@@ -75,18 +110,13 @@ def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], va
     sketch ``accuracy`` suffices.
     """
     v = F.col(value)
-    probs = [i / buckets for i in range(1, buckets)]
-    # The cut points are fetched once (at most ``buckets`` numbers): the quantile sketch
-    # merges partial results in arrival order, so re-evaluating it in two branches of
-    # the plan could bucket the same row differently.
-    row = df.agg(F.percentile_approx(v, probs, accuracy).alias("c")).first()
-    cut_values = [float(c) for c in (row["c"] or []) if c is not None]
-    cuts = F.array(*[F.lit(c) for c in cut_values]).cast("array<double>") if cut_values \
-        else F.array().cast("array<double>")
-    above = F.size(F.filter(cuts, lambda c: c > v))
-    on_cut = F.array_contains(cuts, v)
-    x = df.withColumn("_bucket", F.when(v.isNull(), F.lit(2 * buckets + 1))
-                      .otherwise(above * 2 + on_cut.cast("int")))
+    # The cut points are fetched once: the quantile sketch merges partial results in arrival
+    # order, so re-evaluating it in two branches of the plan could bucket the same row differently.
+    points = _cut_points(df, value, buckets, bucket_rows, accuracy)
+    cuts = F.array(*[F.array(*map(F.lit, row)) for row in points]).cast("array<array<double>>")
+    ascending, on_cut = bucket_among(cuts, v)
+    last = 2 * sum(map(len, points[:1])) * len(points) + 1
+    x = df.withColumn("_bucket", F.when(v.isNull(), F.lit(last + 1)).otherwise(F.lit(last) - ascending))
     tied = v.isNull() | on_cut
     x = x.withColumn("_salt", F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(F.lit(0)))
 
