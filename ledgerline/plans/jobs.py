@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import aggregates, checks, customers, enrich, panel, sheets, slices
-from ledgerline.params import DEFAULT_PANEL, Filters, PanelParams
+from ledgerline.params import DEFAULT_CUSTOMERS, DEFAULT_PANEL, CustomerParams, Filters, PanelParams
 from ledgerline.session import run_dir
 from ledgerline.sources import writers
 from ledgerline.sources.tables import read_table
@@ -103,7 +104,9 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
         results.append((name, written, res.rows, written == res.rows, res.bytes, res.path))
         if name == "clean_panel" and publish_dir:
             writers.write_parquet_table(df, f"{publish_dir}/{name}", name, "zstd", AGGREGATE_KEYS[name])
-        df.unpersist()
+    # Only now: most tables are made from the clean panel, and would compute it again.
+    for name in names:
+        tables[name].unpersist()
     report = spark.createDataFrame(results, "table_name string, written_rows long, read_rows long, ok boolean, "
                                             "bytes long, path string")
     writers.commit_version(report.coalesce(1), f"{out_dir}/{EXPORT_SUMMARY}", "json")
@@ -129,7 +132,8 @@ def read_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 def quality_suite(spark: SparkSession, out_dir: str, p: PanelParams = DEFAULT_PANEL,
                   expected_net: float | None = None, expected_top_region: str | None = None,
                   expected_top_province: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run every data-quality check over the exported tables.
+    """Run every data-quality check over the exported tables. Spot checks of the net total
+    and the top province are left out where no expected value is given.
 
     Returns (checks, summary): checks as (check, detail, value, status) rows, summary as
     passed/warned/failed counts, verdict and exit status."""
@@ -139,6 +143,9 @@ def quality_suite(spark: SparkSession, out_dir: str, p: PanelParams = DEFAULT_PA
     growth = read_export(spark, out_dir, "growth_summary")
     impact = read_export(spark, out_dir, "event_impact")
 
+    spot = checks.kpi_spot(kpi, expected_net, expected_top_region or p.flagship_region, expected_top_province, p)
+    unknown = [name for name, value in (("net_collection", expected_net), ("top_province", expected_top_province)) if value is None]
+
     def one(df: DataFrame, check: str, detail, value) -> DataFrame:
         return df.select(F.lit(check).alias("check"), F.col(detail).cast("string").alias("detail") if isinstance(detail, str)
                          else detail.cast("string").alias("detail"),
@@ -153,8 +160,7 @@ def quality_suite(spark: SparkSession, out_dir: str, p: PanelParams = DEFAULT_PA
         one(checks.year_range(clean, p), "year_range",
             F.concat_ws("-", F.col("first_year").cast("string"), F.col("last_year").cast("string")), "distinct_years"),
         one(checks.row_classes(clean), "row_classes", F.lit(None), F.array_join("unknown_types", ",")),
-        one(checks.kpi_spot(kpi, expected_net, expected_top_region or p.flagship_region, expected_top_province, p),
-            "kpi_spot", "check", "actual"),
+        one(spot.where(~F.col("check").isin(unknown)), "kpi_spot", "check", "actual"),
         one(checks.stored_yoy(clean), "stored_yoy", F.lit(None), "value"),
         one(checks.event_flags(clean, p), "event_flags", "check", "value"),
         one(checks.rank_ties(clean), "rank_ties", F.lit(None), "value"),
@@ -360,46 +366,54 @@ def run_sheet_ingest(spark: SparkSession, rows: DataFrame, catalog: DataFrame, o
                                   sort_by=["source_file", "row_no", "year"])
     writers.write_json_lines(spark.read.parquet(path), f"{out_dir}/panel_json/{writers.new_version_name()}")
     report = sheets.ingest_report(rows, catalog)
-    writers.commit_version(report.coalesce(1), f"{out_dir}/report", "json")
-    return report
+    path = writers.commit_version(report, f"{out_dir}/report", "json")
+    rows.unpersist()
+    long.unpersist()
+    return spark.read.schema(report.schema).json(path)
 
 
 # ---------------------------------------------------------------- customers
 
-def customer_gated_export(spark: SparkSession, folder: str, run_date: dt.date | None = None,
-                          out_dir: str | None = None, fail_on_block: bool = False) -> DataFrame:
+def export_customers(spark: SparkSession, raw: DataFrame, out_dir: str, run_date: dt.date | None = None,
+                     params: CustomerParams = DEFAULT_CUSTOMERS) -> DataFrame:
     """Clean, assert, and write the typed customer file only when every assertion holds;
-    read it back. The assertion rows are committed as a report before the decision. A
-    blocked export writes no data; with ``fail_on_block`` it then raises GateError."""
-    out = out_dir or run_dir(spark, "customers")
-    raw = read_table(spark, folder, "customer_rows")
+    read it back. The assertions are committed as ``assertions`` before the decision, and
+    its outcome as the one row of ``result``. A blocked export writes no customers and
+    raises GateError once both are committed."""
     clean = customers.clean_customers(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
-    report = checks.customer_assertions(clean, raw, run_date)
-    report_rows = report.collect()
-    writers.commit_version(spark.createDataFrame(report_rows, checks.ASSERTION_SCHEMA).coalesce(1),
-                           f"{out}/assertions", "json")
-    passed = sum(1 for r in report_rows if r["ok"])
-    failed = len(report_rows) - passed
+    report = checks.customer_assertions(clean, raw, run_date, params).collect()
+    writers.commit_version(spark.createDataFrame(report, checks.ASSERTION_SCHEMA).coalesce(1), f"{out_dir}/assertions", "json")
+    failed = sum(not r["ok"] for r in report)
     written = read = None
-    if failed == 0:
+    if not failed:
         typed = clean.selectExpr(*[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}"
                                    for c in customers.CLEAN_SCHEMA_DDL.split(", ")])
-        path = writers.commit_version(typed, f"{out}/customers_clean", "parquet", {"compression": "snappy"},
+        path = writers.commit_version(typed, f"{out_dir}/customers_clean", "parquet", {"compression": "snappy"},
                                       sort_by=["customer_id"])
-        written = typed.count()
-        read = spark.read.parquet(path).count()
-    result = spark.createDataFrame([(passed, failed, failed == 0, written, read)],
+        written, read = clean.count(), spark.read.parquet(path).count()
+    clean.unpersist()
+    result = spark.createDataFrame([(len(report) - failed, failed, not failed, written, read)],
                                    "passed long, failed long, exported boolean, written_rows long, read_rows long")
-    if failed and fail_on_block:
-        checks.assert_gate(report_rows, "customer export")
+    writers.commit_version(result.coalesce(1), f"{out_dir}/result")
+    checks.assert_gate(report, "customer export")
     return result
 
 
+def customer_gated_export(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The committed result row of a customer export, also of a blocked one."""
+    out = run_dir(spark, "customers")
+    try:
+        export_customers(spark, read_table(spark, folder, "customer_rows"), out, run_date)
+    except checks.GateError as blocked:
+        logging.getLogger(__name__).warning("%s", blocked)
+    return writers.read_current(spark, f"{out}/result")
+
+
 def customer_chart_datasets(spark: SparkSession, folder: str, run_date: dt.date | None = None,
                             out_dir: str | None = None) -> DataFrame:
-    """Build the five customer chart datasets from the committed customer file (the
-    cleaned table is committed first when the gate blocks the export) and save each as a
-    JSON document. Returns (dataset, rows, path)."""
+    """Commit the cleaned customers, build the five chart datasets from that file and save
+    each as JSON lines. The charts also show customers that the export gate would hold
+    back. Returns (dataset, rows, path)."""
     out = out_dir or run_dir(spark, "charts")
     raw = read_table(spark, folder, "customer_rows")
     src = writers.commit_version(customers.clean_customers(raw, run_date), f"{out}/customers_clean", "parquet",
@@ -415,7 +429,7 @@ def customer_chart_datasets(spark: SparkSession, folder: str, run_date: dt.date
     }
     rows = []
     for name, df in datasets.items():
-        path = writers.commit_version(df.coalesce(1), f"{out}/{name}", "json")
+        path = writers.commit_version(df, f"{out}/{name}", "json")
         rows.append((name, spark.read.json(path).count(), path))
     return spark.createDataFrame(rows, "dataset string, rows long, path string")
 

@@ -3,13 +3,15 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.checks import GateError
 from ledgerline.params import Filters
 from ledgerline.plans import jobs
 from ledgerline.plans.panel import enriched_panel
 from ledgerline.sources import writers
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import CUSTOMER_COLUMNS, read_table
 
 
 def test_panel_table_load_skip_force_and_upsert(spark, sf_small, scratch_dir):
@@ -48,3 +50,20 @@ def test_customer_clean_job_reports_dedupe(spark, sf_small, scratch_dir):
     report = {r["stage"]: r["rows"] for r in jobs.run_customer_clean(spark, raw, scratch_dir).collect()}
     ids = raw.select(F.col("customer_id")).distinct().count()
     assert report == {"raw": raw.count(), "deduplicated": ids}
+
+
+def _customers(spark, revenue):
+    """Made-up customers whose fields all pass the gate, if their revenue does."""
+    rows = [(f"C{i:09d}", f"Name {i}", f"n{i}@mail.example", "CMR", "SME", revenue, "3", "2024-01-05", "active") for i in range(25)]
+    return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
+
+
+def test_customer_export_writes_typed_rows_or_reports_and_raises(spark, scratch_dir):
+    result = jobs.export_customers(spark, _customers(spark, "1,250.50"), f"{scratch_dir}/good")
+    assert tuple(result.first())[1:] == (0, True, 25, 25)
+    stored = writers.read_current(spark, f"{scratch_dir}/good/customers_clean")
+    assert dict(stored.dtypes)["revenue"] == "decimal(15,2)" and str(stored.first()["revenue"]) == "1250.50"
+    with pytest.raises(GateError, match="negative revenue"):
+        jobs.export_customers(spark, _customers(spark, "-4"), f"{scratch_dir}/bad")
+    assert tuple(writers.read_current(spark, f"{scratch_dir}/bad/result").first())[1:] == (1, False, None, None)
+    assert not writers.table_exists(spark, f"{scratch_dir}/bad/customers_clean")
