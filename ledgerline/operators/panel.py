@@ -6,7 +6,7 @@ record_id) and can restate a key under a new record, so loading is a keyed dedup
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip_ws
@@ -136,3 +136,32 @@ def region_year_view(panel: DataFrame) -> DataFrame:
             .groupBy("region", "year")
             .agg(F.sum("amount_millions").alias("total_amount"),
                  F.count_distinct("particulars").alias("province_count")))
+
+
+def restatement_history(records: DataFrame) -> DataFrame:
+    """Every delivered record per particulars and year in load order (ties by record_id), with
+    its change against the record before. Copies of a record count once; a change from or to
+    a missing amount is NULL."""
+    once = records.select("record_id", strip_ws(F.col("particulars")).alias("particulars"), "year", "loaded_at", "amount_millions") \
+        .dropDuplicates(["record_id"])
+    order = Window.partitionBy("particulars", "year").orderBy("loaded_at", "record_id")
+    change = F.round(F.col("amount_millions") - F.lag("amount_millions").over(order), 6)
+    return once.select("particulars", "year", F.row_number().over(order).cast("long").alias("delivery"), "record_id",
+                       "loaded_at", "amount_millions", change.alias("amount_change"))
+
+
+def year_gaps(loaded: DataFrame) -> DataFrame:
+    """Unbroken runs of missing years between an entity's first and last panel year."""
+    before = F.lag("year").over(Window.partitionBy("particulars").orderBy("year"))
+    return (loaded.select("particulars", "year", before.alias("before")).where("year - before > 1")
+            .select("particulars", (F.col("before") + 1).alias("from_year"), (F.col("year") - 1).alias("to_year"),
+                    (F.col("year") - F.col("before") - 1).alias("missing_years")))
+
+
+def attribute_conflicts(loaded: DataFrame) -> DataFrame:
+    """Entities with more than one pair of region and row class, one row per pair. A missing
+    region is a value of its own."""
+    pairs = loaded.groupBy("particulars", "region", "row_type").agg(
+        F.count("*").alias("years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    held = F.count("*").over(Window.partitionBy("particulars"))
+    return pairs.withColumn("held", held).where("held > 1").drop("held")

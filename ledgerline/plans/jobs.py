@@ -20,7 +20,7 @@ from ledgerline.operators import aggregates, checks, customers, enrich, panel, s
 from ledgerline.params import DEFAULT_CUSTOMERS, DEFAULT_PANEL, CustomerParams, Filters, PanelParams
 from ledgerline.session import run_dir
 from ledgerline.sources import writers
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_csv_exports, read_table
 
 AGGREGATE_KEYS: dict[str, list[str]] = {
     "clean_panel": ["particulars", "year"],
@@ -482,3 +482,12 @@ def run_customer_clean(spark: SparkSession, raw: DataFrame, out_dir: str, run_da
     before = raw.count()
     after = spark.read.parquet(path).count()
     return spark.createDataFrame([("raw", before), ("deduplicated", after)], "stage string, rows long")
+
+
+def load_customer_exports(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Store landed customer CSV exports as the raw customer table, every column as text, and
+    log the number of rows loaded."""
+    path = writers.commit_version(read_csv_exports(spark, csv_path, "customer_rows"), f"{out_dir}/customer_rows")
+    loaded = spark.read.parquet(path)
+    logging.getLogger(__name__).info("loaded %d customer rows", loaded.count())
+    return loaded

@@ -158,3 +158,18 @@ def national_trend_view(spark: SparkSession, folder: str, p: PanelParams = DEFAU
 def panel_head(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the enriched panel by year and particulars, for a look after a load."""
     return enriched_panel(spark, folder).orderBy("year", "particulars").limit(n)
+
+
+def entity_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered records per entity and year in load order, to audit late corrections."""
+    return panel.restatement_history(read_table(spark, folder, "collection_records"))
+
+
+def entity_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing years inside each entity's series, where growth spans more than one year."""
+    return panel.year_gaps(loaded_panel(spark, folder))
+
+
+def entity_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose region or row class changes, which aggregate tables would split."""
+    return panel.attribute_conflicts(loaded_panel(spark, folder))

@@ -7,6 +7,7 @@ not inferred, so a job fails early on a changed feed and never scans files to gu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
@@ -62,3 +63,13 @@ def read_stream_table(spark: SparkSession, landing: str, name: str, max_files: i
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
+
+
+def read_csv_exports(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV exports of a text table as they were typed: no value is trimmed or converted.
+
+    Files are UTF-8 with a header line; quotes inside a value are doubled, and it may hold line
+    breaks, so a file isn't split between tasks. Empty values are NULL."""
+    raw = (spark.read.schema(SCHEMAS[name]).option("header", True).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns])
