@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.mixing import mix, rake, topic_by_cues
+from ledgerline.llm.mixing import mix, rake, sample_weights, topic_by_cues
 
 
 def _cells(spark):
@@ -44,6 +44,25 @@ def test_sample_fits_the_targets(spark):
     assert sample.columns[:5] == docs.columns
 
 
+def test_a_rare_document_does_not_shrink_the_sample(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text of a few words").alias("text"),
+                                      F.when(F.col("id") % 4 == 0, "de").otherwise("en").alias("lang"),
+                                      F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("source"))
+    rare = spark.createDataFrame([(-1, "one more text", None, "a")], "doc_id long, text string, lang string, source string")
+    dims = {"language": F.col("lang"), "source": F.col("source")}
+    before, after = mix(docs, dims), mix(docs.unionByName(rare), dims)
+    assert abs(before.count() - 0.63 * 20_000) < 300 and abs(after.count() - before.count()) < 100
+    assert after.where("doc_id = -1").first()["mix_probability"] == 1.0
+
+
+def test_no_cell_is_emptied_where_targets_contradict_each_other(spark):
+    rows = [("a", "rare", 90.0), ("a", "en", 10.0), ("b", "en", 9900.0)]
+    targets = {"source": _table(spark, {"a": 0.005, "b": 0.995}), "lang": _table(spark, {"rare": 0.5, "en": 0.5})}
+    got = {(r["source"], r["lang"]): r["weight"] for r in sample_weights(
+        spark.createDataFrame(rows, "source string, lang string, tokens double"), targets, share=0.6).collect()}
+    assert got["a", "rare"] == 90.0 and got["a", "en"] > 1 and abs(sum(got.values()) - 6000) < 60
+
+
 def test_nulls_empty_texts_and_no_rows(spark):
     schema = "doc_id long, text string, source string"
     docs = spark.createDataFrame([(1, "a text", None), (None, "a text", "s"), (3, None, "s"), (4, "", "s")], schema)
