@@ -100,17 +100,22 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], threshold: float = 0.0, r
     """page_id, host, path, rule, verdict, trust and distrust of every page.
 
     The longest fitting rule decides. Where none fits, the page is blocked if its host's
-    distrust exceeds its trust by more than ``threshold``. Pages without a host, and hosts
-    that nothing reaches, are allowed. ``pages`` has page_id, url and html, each of which may
-    be null; other columns are ignored, and repeated pages are judged one by one."""
+    distrust exceeds its trust by more than ``threshold``, both as shares of all listed pages.
+    Pages without a host, and hosts that nothing reaches, are allowed. ``pages`` has page_id,
+    url and html, each of which may be null; other columns are ignored, and repeated pages are
+    judged one by one."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id"), host_of(url).alias("host"), path_of(url).alias("path"), F.col("html").cast("string").alias("html"))
     pages = pages.withColumns({"rule": _by_longest_rule(rules, F.col("host"), F.col("path"), lambda r: r.name),
                                "listed": _by_longest_rule(rules, F.col("host"), F.col("path"), lambda r: r.verdict)})
     seeds = pages.groupBy("host").agg(*[F.count(F.when(F.col("listed") == v, 1)).cast("double").alias(k)
                                         for k, v in (("trust", "allow"), ("distrust", "block"))]).where("host != ''")
+    # Trust and distrust each add up to 1 at the seeds. Measured in seed pages instead, an allowed
+    # and a blocked page weigh the same, however many of either there are elsewhere.
+    weights = seeds.agg(*[F.coalesce(F.sum(k) / F.sum(F.col("trust") + F.col("distrust")), F.lit(0.0)).alias(f"{k}_weight") for k in ("trust", "distrust")])
+    scores = propagate(host_links(pages), seeds, rounds=rounds).join(F.broadcast(weights))  # one row
     # Stored, so that Spark knows the size of this table and joins it accordingly.
-    scores = materialize(propagate(host_links(pages), seeds, rounds=rounds), "host-trust")
+    scores = materialize(scores.select("host", *[(F.col(k) * F.col(f"{k}_weight")).alias(k) for k in ("trust", "distrust")]), "host-trust")
     scored = pages.drop("html").join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     propagated = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("listed", propagated).alias("verdict"), "trust", "distrust")

@@ -28,6 +28,15 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert [got[i]["verdict"] for i in range(6)] == ["allow", "allow", "block", "block", "allow", "block"]
 
 
+def test_allowed_pages_elsewhere_do_not_dilute_trust(spark):
+    rules = [UrlRule("allow", "net", "/ok/"), UrlRule("block", "net", "/no/"), UrlRule("allow", "org")]
+    urls = ["http://shop.net/else", "http://junk.net/else"]
+    urls += ["http://shop.net/ok/"] * 3 + ["http://shop.net/no/"] + ["http://junk.net/no/"] * 3 + ["http://junk.net/ok/"] + ["http://far.org/"] * 50
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()}
+    assert (got[0], got[1]) == ("allow", "block")
+
+
 def test_scores_equal_plain_iterations(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 5), ("d", "a", 1)]
     seeds = {"a": (3.0, 0.0), "d": (1.0, 1.0), "c": (0.0, 1.0)}
