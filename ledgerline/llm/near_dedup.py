@@ -7,6 +7,10 @@ longest common prefixes, so they are the candidates: a sparse region pairs docum
 a short prefix, a dense one only on a long prefix. Dense regions also compare everyone
 with their best connected member, which finds the original behind many differing copies.
 Every candidate is then confirmed on the full shingle sets.
+
+Where many documents share a template, they can stand between the two of a closer pair.
+Documents of dense regions are therefore searched again in forests of fresh hashes, until
+these find no more links between groups.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from ledgerline.session import materialize
 
 TREES = 24
 #: Signature components that two documents must share to meet in a tree. At the default
-#: similarity of 0.8 a pair misses all 24 trees with a probability of 3 in a million.
+#: similarity of 0.8 a pair meets in none of the 24 trees with a probability of 3 in a million.
+#: In a bucket fuller than the reach, a pair that meets can still be missed in one forest.
 DEPTH = 4
 HASHES = TREES * DEPTH
 #: Neighbours looked at on each side in a tree's order.
@@ -37,9 +42,15 @@ FAR_DIFFERING_BITS = 10
 MAX_DIFFERING_BITS = 26
 #: Members compared with one anchor document per task group.
 GROUP_MEMBERS = 64
+#: Forests in a row that must find no new link before the search of dense regions ends.
+QUIET_FORESTS = 2
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
-_FACTORS = np.random.default_rng(20240501).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _factors(forest: int) -> np.ndarray:
+    """Odd multipliers, one for each hash function of a forest."""
+    return np.random.default_rng(20240501 + forest).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _WordHashes(dict):
@@ -73,10 +84,10 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     return np.unique(out ^ (out >> np.uint64(29)))
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     low = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 256):
-        np.minimum(low, (shingles[start:start + 256, None] * _FACTORS).min(axis=0), out=low)
+        np.minimum(low, (shingles[start:start + 256, None] * factors).min(axis=0), out=low)
     return low >> np.uint64(32)
 
 
@@ -84,9 +95,10 @@ _SKETCH_SCHEMA = ("doc_id long, n_shingles long, set_key binary, buckets array<l
                   "bits_a long, bits_b long")
 
 
-def _sketches(size: int):
+def _sketches(size: int, forest: int = 0):
     """Signature of each text as its place in every tree: the bucket of the first
     components, and an order key of the next eight, one byte each."""
+    factors = _factors(forest)
     rotation = (np.arange(TREES)[:, None] * DEPTH + np.arange(DEPTH + 8)[None, :]) % HASHES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +108,7 @@ def _sketches(size: int):
                 shingles = shingle_hashes(text.as_py(), size)
                 counts.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                signatures.append(_signature(shingles))
+                signatures.append(_signature(shingles, factors))
             if not counts:
                 continue
             signature = np.stack(signatures)
@@ -198,10 +210,10 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between documents with different shingle sets.
+def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) of one forest, and the documents (doc_id) of its dense regions.
 
-    ``docs`` has (doc_id, text), ``sketches`` one row per different set."""
+    ``sketches`` has one row per different set."""
     placed = sketches.select("doc_id", "bits_a", "bits_b", F.inline(F.arrays_zip("buckets", "orders")))
     ordered = (placed.select(F.col("buckets").alias("bucket"),
                              # the order key is unsigned: flip its sign bit to sort it as such
@@ -212,7 +224,11 @@ def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent
     dense = scanned.where("b IS NULL").select("a", "bucket", F.col("place").bitwiseXOR(F.lit(-2**63)).alias("place"),
                                               "bits_a", "bits_b")
     pairs = near.select("a", "b").unionByName(_hub_pairs(dense, near)).distinct()
+    return pairs, dense.select(F.col("a").alias("doc_id")).distinct()
 
+
+def _links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are near duplicates by the texts of ``docs`` (doc_id, text)."""
     # An anchor with many partners is spread over groups, each with its own copy.
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups"))
     grouped = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
@@ -225,6 +241,27 @@ def near_links(docs: DataFrame, sketches: DataFrame, shingle_words: int, percent
     return texts.mapInArrow(_confirm(shingle_words, percent), "a long, b long")
 
 
+def _search_again(crowd: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``components`` (node, component), joined by the links that fresh forests find between
+    the documents of ``crowd``. Pairs that are in one component already aren't compared."""
+    forest = quiet = 0
+    while quiet < QUIET_FORESTS:
+        forest += 1
+        pairs, _ = _candidates(materialize(crowd.mapInArrow(_sketches(shingle_words, forest), _SKETCH_SCHEMA), "near-sketches"))
+        for end in ("a", "b"):
+            pairs = (pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
+                     .withColumn(f"{end}_in", F.coalesce(f"{end}_in", end)))
+        apart = materialize(pairs.where("a_in != b_in").select("a", "b"), "near-apart")
+        links = materialize(_links(crowd, apart, shingle_words, percent), "near-links")
+        if links.isEmpty():
+            quiet += 1
+            continue
+        quiet = 0
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(links), "a", "b")
+    return components
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable over
@@ -238,8 +275,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = materialize(docs.mapInArrow(_sketches(shingle_words), _SKETCH_SCHEMA), "near-sketches")
     firsts = (sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
     distinct_sets = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = near_links(docs, distinct_sets, shingle_words, percent)
-    components = connected_components(links, "a", "b")
+    pairs, dense = _candidates(distinct_sets)
+    components = connected_components(_links(docs, pairs, shingle_words, percent), "a", "b")
+    crowd = materialize(docs.join(dense, "doc_id", "left_semi"), "near-crowd")
+    if not crowd.isEmpty():
+        components = _search_again(crowd, components, shingle_words, percent)
     labels = (firsts.join(components, F.col("first_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "first_id").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")

@@ -44,6 +44,19 @@ def test_equals_all_pairs_on_a_star_of_edited_copies(spark):
     assert got == _brute(rows, 4, 80)
 
 
+def test_finds_pairs_within_a_template_family(spark):
+    rng = random.Random(8)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template, rows = words(173), []
+    for i in range(0, 400, 2):  # similarity 0.77 in the family, 0.81 in every other pair
+        common = words(5) if i % 4 else []
+        rows += [(i + j, " ".join(template + common + words(25 - len(common)))) for j in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(docs, 4).collect()}
+    want = _brute(rows, 4, 80)
+    assert len({c for _, c in want.values()}) == 300 and got == want
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
