@@ -16,8 +16,11 @@ from ledgerline.llm.language_id import identify, learn_profiles
 from ledgerline.llm.mixing import mix, topic_by_cues
 from ledgerline.llm.near_dedup import near_duplicates
 from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.resampling import resample
 from ledgerline.llm.secret_scan import PATTERNS, find_secrets
 from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.simhash import simhash_duplicates
+from ledgerline.llm.source_audit import source_divergences
 from ledgerline.llm.token_files import token_index, write_token_files
 from ledgerline.llm.url_filter import UrlRule, judge_urls
 from ledgerline.session import run_dir
@@ -102,3 +105,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     predicted = identify(docs, learn_profiles(docs.where(fold != 0)))
     return predicted.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that look most like the benchmark, drawn by weight."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def audited_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of its language's other sources."""
+    return source_divergences(_table(spark, folder, "documents"))
+
+
+def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of four-word shingles differ in at most 4 bits."""
+    return simhash_duplicates(_table(spark, folder, "documents"), shingle_words=4)
