@@ -7,15 +7,17 @@ corrected for the terms of each source, then corrected for the terms that both u
 The last step needs every pair of sources that share a term. Each term is a row of its sources'
 nonzero shares in the order of the sources. The rows form a tree in which rows that begin alike
 share a path, and a node counts the rows through it. A correction is worked out once for a node and
-each of its ancestors, times that count. Sorted rows visit the tree path by path, so a task
-holds one path at a time, and any stretch of rows can be summed up by itself.
+each of its ancestors, times that count. In sorted rows, those through one node stand together,
+and any stretch of rows can be summed up by itself, so no task needs a whole tree.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,11 +50,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, source, text in zip(*(batch.column(i) for i in range(3)), strict=True):
             occurrences, documents = counts[lang.as_py(), source.as_py()]
             before = len(occurrences)
-            found = Counter()
+            found: set[bytes] = set()
             for words, _ in word_blocks(text.as_py(), LETTERS):
+                occurrences.update(words)
                 found.update(words)
-            occurrences.update(found)
-            documents.update(found.keys())
+            documents.update(found)
             held += len(occurrences) - before
             if held > HELD_TERMS:
                 yield from passed_on()
@@ -61,44 +63,51 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _correct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the tree of sorted rows (lang, path) and sum up the corrections of all pairs of sources
-    that share a term. A path has the source, its share without the term, and its share."""
+    """Sum up the corrections of all pairs of sources that share a term, over sorted rows (lang, path).
+    A path has the source, its share without the term, and its share."""
     sums: dict[tuple[str, str, str], int] = defaultdict(int)
-    path: list[tuple[str, int, int]] = []
-    through: list[int] = []
-    tree = None
-
-    def leave(depth: int) -> None:
-        """Leave all nodes below ``depth``. Rows through a node went through its parent too."""
-        while len(path) > depth:
-            (source, zero, share), rows = path.pop(), through.pop()
-            if through:
-                through[-1] += rows
-            for other, other_zero, other_share in path:
-                sums[tree, other, source] += rows * (
-                    _part(share, other_share) - _part(share, other_zero) - _part(zero, other_share) + _part(zero, other_zero))
-
     for batch in batches:
-        for lang, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            if lang != tree:
-                leave(0)
-                tree = lang
-            nodes = [(node["source"], node["zero"], node["share"]) for node in row]
-            alike = 0
-            while alike < min(len(path), len(nodes)) and path[alike] == nodes[alike]:
-                alike += 1
-            leave(alike)
-            path += nodes[alike:]
-            through += [0] * (len(nodes) - alike)
-            through[-1] += 1
-    leave(0)
+        edges = np.flatnonzero(np.diff(np.asarray(batch.column(0).dictionary_encode().indices))) + 1
+        for start, end in pairwise([0, *edges.tolist(), batch.num_rows]):
+            if start < end:
+                lang = batch.column(0)[start].as_py()
+                for source, item, value in _tree_corrections(batch.column(1)[start:end]):
+                    sums[lang, source, item] += value
     yield pa.RecordBatch.from_arrays(
         [pa.array([key[i] for key in sums], pa.string()) for i in range(3)] + [pa.array(sums.values(), pa.int64())],
         names=["lang", "source", "item", "value"])
 
 
-def _part(p: int, q: int) -> int:
-    return (p - q) * (p - q) // (p + q)
+def _tree_corrections(paths: pa.ListArray) -> Iterator[tuple[str, str, int]]:
+    """Corrections of one tree, worked out for all nodes of a depth and their ancestors at once."""
+    nodes = paths.flatten()
+    names = nodes.field("source").dictionary_encode()
+    lengths = np.asarray(paths.value_lengths())
+    filled = np.arange(lengths.max()) < lengths[:, None]
+    source, zero, share = (np.zeros(filled.shape, np.int64) for _ in range(3))
+    for table, column in ((source, names.indices), (zero, nodes.field("zero")), (share, nodes.field("share"))):
+        table[filled] = np.asarray(column)
+    # A row opens new nodes from the first place on where it differs from the row before.
+    differs = np.ones(filled.shape, bool)
+    differs[1:] = (source[1:] != source[:-1]) | (share[1:] != share[:-1]) | (filled[1:] != filled[:-1])
+    opens = np.logical_or.accumulate(differs, axis=1)
+    sums = np.zeros((len(names.dictionary),) * 2, np.int64)
+    for depth in range(1, filled.shape[1]):
+        first = np.flatnonzero(opens[:, depth])
+        rows = np.diff(np.r_[first, len(lengths)])  # through each node
+        first, rows = first[filled[first, depth]], rows[filled[first, depth]]
+        p, p_zero = share[first, depth], zero[first, depth]
+        for above in range(depth):
+            q, q_zero = share[first, above], zero[first, above]
+            corrections = _part(p, q) - _part(p, q_zero) - _part(p_zero, q) + _part(p_zero, q_zero)
+            np.add.at(sums, (source[first, above], source[first, depth]), rows * corrections)
+    labels = names.dictionary.to_pylist()
+    for above, below in np.argwhere(sums).tolist():
+        yield labels[above], labels[below], int(sums[above, below])
+
+
+def _part(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    return (p - q) ** 2 // (p + q)
 
 
 def _divergence(p: Column, q: Column) -> Column:
@@ -133,7 +142,9 @@ def source_divergences(docs: DataFrame, min_docs: int = 10, top_terms: int = 10,
     counted = (docs.select(filled(lang_column).alias("lang"), filled(source_column).alias("source"),
                            filled(text_column).cast("binary").alias("text"))
                .mapInArrow(_count_terms, "lang string, source string, term binary, n long, docs long")
-               .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
+               .withColumn("term", F.col("term").cast("string"))
+               .repartition("lang", "term")  # serves the sums of a source and those of its language
+               .groupBy("lang", "source", "term")
                .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     one_term = Window.partitionBy("lang", "term")  # a row per source
     kept = materialize(counted.withColumn("lang_docs", F.sum("docs").over(one_term)).withColumn("lang_n", F.sum("n").over(one_term))
