@@ -5,12 +5,14 @@ rotations; each rotation is one tree of the forest, kept as one sorted order. Do
 that share a tree's first components and stand next to each other in its order have the
 longest common prefixes, so they are the candidates: a sparse region pairs documents on
 a short prefix, a dense one only on a long prefix. Dense regions also compare everyone
-with their best connected member, which finds the original behind many differing copies.
-Every candidate is then confirmed on the full shingle sets.
-
-Where many documents share a template, they can stand between the two of a closer pair.
-Documents of dense regions are therefore searched again in forests of fresh hashes, until
-these find no more links between groups.
+with their hub, the member nearest to what most members have in common, which finds the
+original behind many differing copies. Every candidate is then confirmed on the full
+shingle sets.
+
+A dense region first gives each document its closest neighbour and its closest hub. This
+joins most copies, and what is joined needs no more comparisons. Where documents of one
+region still are in different groups, such as many that share a template, they are searched
+again in fresh forests, for pairs between groups only, until these find no more links.
 """
 
 from __future__ import annotations
@@ -132,58 +134,97 @@ def _sketches(size: int, forest: int = 0):
     return run
 
 
-_NEIGHBOUR_SCHEMA = "a long, b long, closeness long, bucket long, place long, bits_a long, bits_b long"
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scan one stretch of the sorted orders. Emits candidate pairs (a, b), and with an
-    empty b the rows of buckets too full for the reach, for the comparison with hubs."""
-    held = None
-    for batch in batches:
-        new = np.stack([np.asarray(c).astype(np.int64, copy=False) for c in batch.columns])
-        rows = new if held is None else np.concatenate([held, new], axis=1)
-        bucket, place, doc, bits_a, bits_b = rows
-        found = [np.empty((3, 0), np.int64)]
-        for step in range(1, FAR_REACH + 1):
-            near = np.flatnonzero(bucket[step:] == bucket[:-step])
-            differing = (np.bitwise_count(bits_a[near] ^ bits_a[near + step])
-                         + np.bitwise_count(bits_b[near] ^ bits_b[near + step]))
-            close = differing <= (MAX_DIFFERING_BITS if step <= REACH else FAR_DIFFERING_BITS)
-            left, right = doc[near[close]], doc[near[close] + step]
-            closeness = (MAX_DIFFERING_BITS + 1 - differing[close].astype(np.int64)) ** 2
-            found.append(np.stack([np.minimum(left, right), np.maximum(left, right), closeness]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        lengths = np.diff(np.r_[starts, len(bucket)])
-        full = lengths > REACH + 1
-        full[[0, -1]] |= lengths[[0, -1]] > 1  # these may go on in the next batch
-        dense = np.repeat(full, lengths)
-        none = pa.nulls(pairs.shape[1], pa.int64())
-        yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), none, none, none, none],
-                                         names=["a", "b", "closeness", "bucket", "place", "bits_a", "bits_b"])
-        if dense.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[dense]), *[pa.nulls(int(dense.sum()), pa.int64())] * 2,
-                 *(pa.array(x[dense]) for x in (bucket, place, bits_a, bits_b))],
-                names=["a", "b", "closeness", "bucket", "place", "bits_a", "bits_b"])
-        held = rows[:, -FAR_REACH:]
-
-
-def _hub_pairs(dense: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs of each dense region's members with its best connected member, for regions of
-    three prefix lengths. Close neighbours count most, so an original comes before its copies."""
-    degree = (pairs.select(F.explode(F.array("a", "b")).alias("a"), "closeness").groupBy("a").agg(F.sum("closeness").alias("degree")))
-    members = (dense.distinct().join(degree, "a", "left").fillna(0, "degree")
-               .withColumn("region", F.explode(F.array(
-                   F.xxhash64("bucket"),
-                   F.xxhash64("bucket", F.shiftrightunsigned("place", 48)),
-                   F.xxhash64("bucket", F.shiftrightunsigned("place", 32))))))
-    hubs = (members.groupBy("region").agg(F.max(F.struct("degree", "a", "bits_a", "bits_b")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-    differing = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("hub.bits_a"))) + F.bit_count(
-        F.col("bits_b").bitwiseXOR(F.col("hub.bits_b")))
-    return (members.join(hubs, "region").where((F.col("a") != F.col("hub.a")) & (differing <= MAX_DIFFERING_BITS))
-            .select(F.least("a", "hub.a").alias("a"), F.greatest("a", "hub.a").alias("b")))
+_CANDIDATE_SCHEMA = "a long, b long, differing long, choice int, bucket long"
+#: Candidates that only count if they are a document's closest of their kind.
+_NEIGHBOUR, _HUB = 1, 2
+#: Bits of an order key that part a dense region into smaller ones, each with a hub of its own.
+_REGION_BITS = (0, 16, 32)
+
+
+def _differing(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits[:, left] ^ bits[:, right]).sum(axis=0, dtype=np.int64)
+
+
+def _lengths(starts: np.ndarray, rows: int) -> np.ndarray:
+    return np.diff(np.r_[starts, rows])
+
+
+def _hubs(region: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Each row's hub: the member of its region that is nearest to the majority of its bits."""
+    starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
+    lengths = _lengths(starts, len(region))
+    of = np.repeat(np.arange(len(starts)), lengths)
+    single = np.unpackbits(np.ascontiguousarray(bits.T).view(np.uint8), axis=1)
+    common = 2 * np.add.reduceat(single, starts, axis=0, dtype=np.int64) > lengths[:, None]
+    away = (single != common[of]).sum(axis=1)
+    return np.lexsort((away, of))[starts][of]
+
+
+def _find_candidates(between_groups: bool):
+    """Scan one stretch of the sorted orders: bucket, place, doc_id, group, bits_a, bits_b.
+
+    Emits candidate pairs (a, b) of different groups, and with an empty b the documents of buckets
+    too full for the reach. At first, when every document is a group, only the closest neighbour and
+    hub are candidates of a document there, marked as a ``choice``. ``between_groups`` takes all
+    neighbours and hubs, and of full buckets only those with a candidate."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((6, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([np.asarray(c).astype(np.int64, copy=False) for c in batch.columns])], axis=1)
+            bucket, place, doc, group = rows[:4]
+            bits = rows[4:].astype(np.uint64)
+            if not len(bucket):
+                continue
+            starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+            lengths = _lengths(starts, len(bucket))
+            full = lengths > REACH + 1
+            full[[0, -1]] |= lengths[[0, -1]] > 1  # these may go on in another batch
+            dense = np.repeat(full, lengths)
+
+            found = []
+            for step in range(1, FAR_REACH + 1):
+                near = np.flatnonzero((bucket[step:] == bucket[:-step]) & (group[step:] != group[:-step]))
+                differing = _differing(bits, near, near + step)
+                close = differing <= (MAX_DIFFERING_BITS if step <= REACH else FAR_DIFFERING_BITS)
+                found.append(np.stack([near[close], near[close] + step, differing[close]]))
+            neighbours = np.concatenate(found, axis=1)
+            crowded, hubs = np.flatnonzero(dense), [np.empty((3, 0), np.int64)]
+            for length in _REGION_BITS if len(crowded) else ():
+                prefix = place[crowded].astype(np.uint64) >> np.uint64(63 - length) >> np.uint64(1)
+                changes = (np.diff(bucket[crowded]) != 0) | (np.diff(prefix) != 0)
+                hub = crowded[_hubs(np.r_[0, np.cumsum(changes)], bits[:, crowded])]
+                differing = _differing(bits, crowded, hub)
+                close = (group[crowded] != group[hub]) & (differing <= MAX_DIFFERING_BITS)
+                hubs.append(np.stack([crowded[close], hub[close], differing[close]]))
+            hubs = np.concatenate(hubs, axis=1)
+
+            if between_groups:
+                kinds = [(neighbours, None), (hubs, None)]
+                met = np.zeros(len(bucket), bool)
+                met[neighbours[:2]] = met[hubs[:2]] = True
+                dense &= np.repeat(np.logical_or.reduceat(met, starts), lengths)
+            else:
+                in_dense = dense[neighbours[0]]
+                both_ways = np.concatenate([neighbours[:, in_dense], neighbours[:, in_dense][[1, 0, 2]]], axis=1)
+                kinds = [(neighbours[:, ~in_dense], None), (_closest(both_ways), _NEIGHBOUR), (_closest(hubs), _HUB)]
+            for (left, right, differing), choice in kinds:
+                yield _batch(doc[left], doc[right], differing, None if choice is None else np.full(len(left), choice, np.int32), None)
+            yield _batch(doc[dense], None, None, None, bucket[dense])
+            held = rows[:, -FAR_REACH:]
+    return run
+
+
+def _closest(pairs: np.ndarray) -> np.ndarray:
+    """Of the pairs (from, to, differing), the closest from each row."""
+    pairs = pairs[:, np.lexsort((pairs[2], pairs[0]))]
+    return pairs[:, np.r_[True, pairs[0, 1:] != pairs[0, :-1]]] if pairs.shape[1] else pairs
+
+
+def _batch(a: np.ndarray, *others: np.ndarray | None) -> pa.RecordBatch:
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a), *(pa.nulls(len(a), kind) if x is None else pa.array(x) for x, kind in zip(others, types, strict=True))],
+        names=["a", "b", "differing", "choice", "bucket"])
 
 
 def _confirm(size: int, percent: int):
@@ -210,21 +251,26 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidate pairs (a, b) of one forest, and the documents (doc_id) of its dense regions.
+def _candidates(sketches: DataFrame, components: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b) of one forest, and the documents (a, bucket) of its dense regions.
 
-    ``sketches`` has one row per different set."""
-    placed = sketches.select("doc_id", "bits_a", "bits_b", F.inline(F.arrays_zip("buckets", "orders")))
+    ``sketches`` has one row per different set. With ``components``, only pairs between these
+    and regions with such pairs count."""
+    group = F.col("doc_id")
+    if components is not None:
+        sketches = sketches.join(components, F.col("doc_id") == F.col("node"), "left")
+        group = F.coalesce("component", "doc_id")
+    placed = sketches.select("doc_id", group.alias("group"), "bits_a", "bits_b", F.inline(F.arrays_zip("buckets", "orders")))
     ordered = (placed.select(F.col("buckets").alias("bucket"),
                              # the order key is unsigned: flip its sign bit to sort it as such
-                             F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "bits_a", "bits_b")
+                             F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "group", "bits_a", "bits_b")
                .repartitionByRange("bucket", "place", "doc_id").sortWithinPartitions("bucket", "place", "doc_id"))
-    scanned = materialize(ordered.mapInArrow(_neighbours, _NEIGHBOUR_SCHEMA), "near-neighbours")
-    near = scanned.where("b IS NOT NULL").select("a", "b", "closeness").distinct()
-    dense = scanned.where("b IS NULL").select("a", "bucket", F.col("place").bitwiseXOR(F.lit(-2**63)).alias("place"),
-                                              "bits_a", "bits_b")
-    pairs = near.select("a", "b").unionByName(_hub_pairs(dense, near)).distinct()
-    return pairs, dense.select(F.col("a").alias("doc_id")).distinct()
+    scanned = materialize(ordered.mapInArrow(_find_candidates(components is not None), _CANDIDATE_SCHEMA), "near-candidates")
+    found = scanned.where("b IS NOT NULL")
+    closest = found.where("choice IS NOT NULL").groupBy("a", "choice").agg(F.min(F.struct("differing", "b"))["b"].alias("b"))
+    pairs = found.where("choice IS NULL").select("a", "b").unionByName(closest.select("a", "b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, scanned.where("b IS NULL").select("a", "bucket")
 
 
 def _links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -241,24 +287,36 @@ def _links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
     return texts.mapInArrow(_confirm(shingle_words, percent), "a long, b long")
 
 
-def _search_again(crowd: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``components`` (node, component), joined by the links that fresh forests find between
-    the documents of ``crowd``. Pairs that are in one component already aren't compared."""
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (node, component), further joined by links (a, b)."""
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(links), "a", "b")
+
+
+def _still_apart(dense: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents (doc_id) of dense regions (a, bucket) whose members are in several components."""
+    grouped = dense.join(components, F.col("a") == F.col("node"), "left").select("a", "bucket", F.coalesce("component", "a").alias("in"))
+    mixed = grouped.groupBy("bucket").agg(F.min("in").alias("low"), F.max("in").alias("high")).where("low != high")
+    return dense.join(mixed, "bucket", "left_semi").select(F.col("a").alias("doc_id")).distinct()
+
+
+def _search_again(docs: DataFrame, sketches: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``components``, joined by the links between them that are found among the documents of
+    ``sketches``: first in the same forest, then in fresh ones."""
     forest = quiet = 0
     while quiet < QUIET_FORESTS:
-        forest += 1
-        pairs, _ = _candidates(materialize(crowd.mapInArrow(_sketches(shingle_words, forest), _SKETCH_SCHEMA), "near-sketches"))
-        for end in ("a", "b"):
-            pairs = (pairs.join(components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end, "left")
-                     .withColumn(f"{end}_in", F.coalesce(f"{end}_in", end)))
-        apart = materialize(pairs.where("a_in != b_in").select("a", "b"), "near-apart")
-        links = materialize(_links(crowd, apart, shingle_words, percent), "near-links")
-        if links.isEmpty():
+        pairs, dense = _candidates(sketches, components)
+        links = materialize(_links(docs, materialize(pairs, "near-apart"), shingle_words, percent), "near-links")
+        if not links.isEmpty():
+            quiet = 0
+            components = _joined(components, links)
+        elif forest:
             quiet += 1
-            continue
-        quiet = 0
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.unionByName(links), "a", "b")
+        docs = materialize(docs.join(_still_apart(dense, components), "doc_id", "left_semi"), "near-crowd")
+        if docs.isEmpty():
+            break
+        forest += 1
+        sketches = materialize(docs.mapInArrow(_sketches(shingle_words, forest), _SKETCH_SCHEMA), "near-sketches")
     return components
 
 
@@ -277,9 +335,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distinct_sets = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     pairs, dense = _candidates(distinct_sets)
     components = connected_components(_links(docs, pairs, shingle_words, percent), "a", "b")
-    crowd = materialize(docs.join(dense, "doc_id", "left_semi"), "near-crowd")
+    crowd = materialize(distinct_sets.join(_still_apart(dense, components), "doc_id", "left_semi"), "near-crowd-sketches")
     if not crowd.isEmpty():
-        components = _search_again(crowd, components, shingle_words, percent)
+        components = _search_again(docs, crowd, components, shingle_words, percent)
     labels = (firsts.join(components, F.col("first_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "first_id").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")
