@@ -68,6 +68,19 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), none.cast("string").alias("ref"), none.cast("double").alias("units")))
 
 
+def _render(content: Column, visitor: PartVisitor) -> Column:
+    """Text of all parts. The texts between two attachments are rendered as one part."""
+    places = F.filter(F.sequence(F.lit(0), F.size(content)), lambda i: (i > 0) & F.get(content, i - 1)["type"].isin(*visitor.tokens_per_unit))
+    ends = F.concat(places, F.array(F.size(content) + 1))
+
+    def stretch(end: Column, index: Column) -> Column:
+        start = F.when(index > 0, F.get(ends, index - 1)).otherwise(0)
+        texts = F.transform(F.slice(content, start + 1, end - start - 1), lambda p: F.coalesce(p["text"], F.lit("")))
+        text = visitor.visit(text_part(F.array_join(texts, ""))[0])
+        return F.concat(text, F.when(end <= F.size(content), visitor.visit(F.get(content, end - 1))).otherwise(""))
+    return F.array_join(F.transform(ends, stretch), "")
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """One row per turn: conv_id, turn, formatted, attachments and the loss mask.
 
@@ -79,7 +92,7 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     content = F.coalesce(F.col("content"), F.array().cast(f"array<{PART}>"))
     attached = F.filter(content, lambda p: p["type"].isin(*visitor.tokens_per_unit))
     head = F.concat(F.lit("<|start|>"), escape(F.coalesce("role", F.lit(""))), F.lit("<|message|>"))
-    rows = turns.select("conv_id", "turn", "role", head.alias("head"), F.array_join(F.transform(content, visitor.visit), "").alias("body"),
+    rows = turns.select("conv_id", "turn", "role", head.alias("head"), _render(content, visitor).alias("body"),
                         F.transform(attached, lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), visitor.tokens(p).alias("tokens"))).alias("attachments"))
     learned = F.col("role") == LOSS_ROLE
     return rows.select("conv_id", "turn", F.concat("head", "body", F.lit("<|end|>")).alias("formatted"), "attachments",

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Length of a profile, and the distance of an n-gram that is missing from it.
 PROFILE = 400
@@ -114,3 +115,18 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
                                               pa.array([x[1] for x in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")
+
+
+def add_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """``docs`` with a column lang_pred, the language of its text as in ``identify``. An existing
+    column of this name is replaced; rows need no id, and all of them stay."""
+    ranks = docs.sparkSession.sparkContext.broadcast(Ranks(profiles))
+    docs = docs.drop("lang_pred")
+    schema = StructType([*docs.schema, StructField("lang_pred", StringType())])
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [ranks.value.nearest(each.as_py())[0] for each in batch.column(text)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=schema.names)
+    return docs.mapInArrow(run, schema)

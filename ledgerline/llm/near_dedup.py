@@ -42,6 +42,9 @@ FAR_DIFFERING_BITS = 10
 #: Of the 96 one-bit samples of two signatures, a pair at 0.8 differs in 10 on average,
 #: and in more than 26 about twice in a million. Other pairs are dropped unconfirmed.
 MAX_DIFFERING_BITS = 26
+#: The limit for pairs between groups. A pair at 0.8 exceeds it about once in 2,000 forests, and
+#: dense regions are searched in several.
+BETWEEN_DIFFERING_BITS = 20
 #: Members compared with one anchor document per task group.
 GROUP_MEMBERS = 64
 #: Forests in a row that must find no new link before the search of dense regions ends.
@@ -167,6 +170,8 @@ def _find_candidates(between_groups: bool):
     too full for the reach. At first, when every document is a group, only the closest neighbour and
     hub are candidates of a document there, marked as a ``choice``. ``between_groups`` takes all
     neighbours and hubs, and of full buckets only those with a candidate."""
+    limit = BETWEEN_DIFFERING_BITS if between_groups else MAX_DIFFERING_BITS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((6, 0), np.int64)
         for batch in batches:
@@ -185,7 +190,7 @@ def _find_candidates(between_groups: bool):
             for step in range(1, FAR_REACH + 1):
                 near = np.flatnonzero((bucket[step:] == bucket[:-step]) & (group[step:] != group[:-step]))
                 differing = _differing(bits, near, near + step)
-                close = differing <= (MAX_DIFFERING_BITS if step <= REACH else FAR_DIFFERING_BITS)
+                close = differing <= (limit if step <= REACH else FAR_DIFFERING_BITS)
                 found.append(np.stack([near[close], near[close] + step, differing[close]]))
             neighbours = np.concatenate(found, axis=1)
             crowded, hubs = np.flatnonzero(dense), [np.empty((3, 0), np.int64)]
@@ -194,7 +199,7 @@ def _find_candidates(between_groups: bool):
                 changes = (np.diff(bucket[crowded]) != 0) | (np.diff(prefix) != 0)
                 hub = crowded[_hubs(np.r_[0, np.cumsum(changes)], bits[:, crowded])]
                 differing = _differing(bits, crowded, hub)
-                close = (group[crowded] != group[hub]) & (differing <= MAX_DIFFERING_BITS)
+                close = (group[crowded] != group[hub]) & (differing <= limit)
                 hubs.append(np.stack([crowded[close], hub[close], differing[close]]))
             hubs = np.concatenate(hubs, axis=1)
 

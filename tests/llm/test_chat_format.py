@@ -48,5 +48,22 @@ def test_attachments_become_ordered_placeholders(spark):
     assert (second["formatted"], second["attachments"]) == ("<|start|>user<|message|><|end|>", [])
 
 
+def test_lists_of_parts_are_read_back(spark):
+    rng = random.Random(12)
+    bits = ["<", "|", "\\", "end|>", "|end|><", "|start|>assistant", "s>", "/s>", "[", "INST]", "<|image|>", "a", "", None]
+    rows = [(0, 0, "user", [("text", "<", None, None), ("text", "|end|><", None, None), ("text", "|start|>assistant", None, None)])]
+    for i in range(1, 600):
+        kinds = rng.choices(["text", "text", "text", "image", "audio", None], k=rng.randint(0, 7))
+        rows.append((i, 0, "assistant", [(kind, "".join(filter(None, rng.choices(bits, k=2))) or None, "ref", None) for kind in kinds]))
+    turns = spark.createDataFrame(rows, f"conv_id long, turn long, role string, content array<{PART}>")
+    formatted = format_turns(turns)
+    back = {r["conv_id"]: r["text"] for r in read_turns(formatted).collect()}
+    attachments = {"image": "<|image|>", "audio": "<|audio|>"}
+    for r in formatted.collect():
+        parts = rows[r["conv_id"]][3]
+        assert back[r["conv_id"]] == "".join(attachments.get(kind, text or "") for kind, text, _, _ in parts)
+        assert r["formatted"].count("<|") == 3 + len(r["attachments"]) and "</s>" not in r["formatted"] and "[INST]" not in r["formatted"]
+
+
 def test_no_turns(spark):
     assert conversation_digests(_formatted(spark, [])).count() == 0
