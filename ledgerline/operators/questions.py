@@ -49,14 +49,15 @@ def _cue_array(df: DataFrame, order: str, key: str, value: str, alias: str) -> D
 
 
 def route_questions(questions: DataFrame, catalog: DataFrame, faqs: DataFrame,
-                    default_year: int = 2024, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
-    """One routed row per question: intent, year, region keyword, FAQ id and list size."""
+                    default_year: int = 2024, p: PanelParams = DEFAULT_PANEL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One routed row per question: intent, year, region keyword, FAQ id and list size, and the
+    columns of ``questions`` named by ``keep``."""
     regions = _cue_array(catalog.where(F.col("keyword").isNotNull()), "region_id", "keyword", "keyword", "_regions")
     phrases = _cue_array(faqs, "faq_id", "phrase", "faq_id", "_faqs")
     # Both cue lists are fixed-size dimension tables folded into one row each.
     q = questions.crossJoin(F.broadcast(regions)).crossJoin(F.broadcast(phrases))
     t = strip_ws(F.coalesce(F.col("text"), F.lit("")))
-    q = q.select("question_id", t.alias("_t"), "_regions", "_faqs")
+    q = q.select("question_id", *keep, t.alias("_t"), "_regions", "_faqs")
     t = F.col("_t")
     lower = F.lower(t)
     year_hit = F.regexp_extract(t, p.year_regex, 1)
@@ -80,11 +81,11 @@ def route_questions(questions: DataFrame, catalog: DataFrame, faqs: DataFrame,
               .when(_rx(t, LOWEST) & _rx(t, LOWEST_TOPIC), "lowest")
               .otherwise("fallback"))
     routed = q.select(
-        "question_id", intent.alias("intent"),
+        "question_id", *keep, intent.alias("intent"),
         F.when(year_hit != "", year_hit.cast("int")).otherwise(F.lit(default_year)).alias("year"),
         keyword.alias("region_keyword"), faq_id.alias("_faq"), top_n.cast("int").alias("_top_n"), "_t")
     return routed.select(
-        "question_id", "intent", "year", "region_keyword",
+        "question_id", *keep, "intent", "year", "region_keyword",
         F.when(F.col("intent") == "faq", F.col("_faq")).cast("long").alias("faq_id"),
         F.when(F.col("intent") == "top_provinces", F.col("_top_n")).alias("top_n"),
         F.col("_t").alias("text"))

@@ -1,6 +1,10 @@
 """The streams reach the batch results after arriving in pieces, with restarts."""
 
+import datetime as dt
+import random
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from ledgerline.plans import questions as q_plans
 from ledgerline.plans import sheets as s_plans
 from ledgerline.sources import writers
 from ledgerline.sources.tables import read_stream_table, read_table
+from ledgerline.streaming import cases
 from ledgerline.streaming import questions as q_stream
 from ledgerline.streaming import sheets as s_stream
 from ledgerline.streaming import updates as u_stream
@@ -26,16 +31,35 @@ def _stream(spark, name, landing):
     return read_stream_table(spark, f"{landing}/*", name, 1)
 
 
-def test_update_stream_matches_batch_merge(spark, sf_small, scratch_dir):
+def _merge_updates(spark, base, loaded):
+    return u_stream.start_update_merge(_stream(spark, "collection_updates", f"{base}/in"), loaded, f"{base}/panel", f"{base}/ck")
+
+
+@pytest.mark.parametrize("stop_at", ["before the panel is written", "after it is committed"])
+def test_update_stream_matches_batch_merge(spark, sf_small, scratch_dir, monkeypatch, stop_at):
     updates = read_table(spark, sf_small, "collection_updates")
-    for start, stop in ((0, 2), (2, 4)):
-        _land(updates, f"{scratch_dir}/in", [F.col("received_at").desc()], 4, start, stop)
-        u_stream.start_update_merge(_stream(spark, "collection_updates", f"{scratch_dir}/in"),
-                                    f"{scratch_dir}/winners", f"{scratch_dir}/ck").awaitTermination()
     loaded = panel_ops.load_panel(read_table(spark, sf_small, "collection_records"))
-    got = set(map(tuple, u_stream.merged_panel(spark, loaded, f"{scratch_dir}/winners").collect()))
-    want = set(map(tuple, panel_ops.upsert_panel(loaded, updates).collect()))
-    assert got == want
+    _land(updates, f"{scratch_dir}/in", [F.col("received_at").desc()], 4, 0, 2)
+    commit, writes = writers.commit_version, []
+
+    def stopping(df, table_dir):
+        writes.append(table_dir)
+        if len(writes) == 3 and stop_at.startswith("before"):
+            raise RuntimeError("stopped")
+        path = commit(df, table_dir)
+        if len(writes) == 3:
+            raise RuntimeError("stopped")
+        return path
+    monkeypatch.setattr(writers, "commit_version", stopping)
+    with pytest.raises(StreamingQueryException):
+        _merge_updates(spark, scratch_dir, loaded).awaitTermination()
+    monkeypatch.setattr(writers, "commit_version", commit)
+    _merge_updates(spark, scratch_dir, loaded).awaitTermination()
+    _land(updates, f"{scratch_dir}/in", [F.col("received_at").desc()], 4, 2, 4)
+    updates.limit(20).coalesce(1).write.parquet(f"{scratch_dir}/in/arrival=900")  # delivered again
+    _merge_updates(spark, scratch_dir, loaded).awaitTermination()
+    got = sorted(map(tuple, u_stream.merged_panel(spark, f"{scratch_dir}/panel").collect()), key=repr)
+    assert got == sorted(map(tuple, panel_ops.upsert_panel(loaded, updates).collect()), key=repr)
 
 
 def test_routing_stream_counts_each_question_once(spark, sf_small, scratch_dir):
@@ -85,3 +109,47 @@ def test_sheet_ingest_stopped_at_any_step_neither_loses_nor_repeats_rows(spark,
     assert s_stream.flush(spark, catalog, scratch_dir) == 0
     got = sorted(map(str, s_stream.ingested_panel(spark, scratch_dir).collect()))
     assert got == sorted(map(str, s_stream.sheets.ingest(rows, catalog).collect()))
+
+
+QUESTIONS = "question_id long, session_id long, asked_at timestamp, text string"
+
+
+def _cases(rows, gap, closed_before):
+    """Cases of (question_id, session_id, asked_at, unanswered), one session after another."""
+    found = []
+    for question, session, at, unanswered in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if not found or found[-1][0] != session or at - found[-1][2] >= gap:
+            found.append([session, at, at, 0, 0, None])
+        case = found[-1]
+        case[2:] = [at, case[3] + 1, case[4] + unanswered, unanswered]
+    return sorted(tuple(case) for case in found if case[2] <= closed_before)
+
+
+def test_question_cases_close_once(spark, sf_small, scratch_dir):
+    rng = random.Random(1)
+    start, day = dt.datetime(2025, 1, 1), dt.timedelta(days=1)
+    rows = [(i, i % 9, start + rng.randrange(400) * day, rng.random() < 0.4) for i in range(300)]
+    rows += [(900, 50, start, True), (901, 50, start + 14 * day, False),  # exactly the gap: two cases
+             (902, 51, start, False), (903, 51, start + 14 * day - dt.timedelta(microseconds=1), True)]
+    arrivals = sorted(rows, key=lambda r: r[2] + rng.random() * 60 * day)
+    catalog, faqs = read_table(spark, sf_small, "region_catalog"), read_table(spark, sf_small, "faq_entries")
+    for i in range(4):  # one run for each arrival
+        part = [(q, s, at, "zzz" if open_ else "national total") for q, s, at, open_ in arrivals[i * 76:(i + 1) * 76]]
+        spark.createDataFrame(part, QUESTIONS).coalesce(1).write.parquet(f"{scratch_dir}/in/arrival={i}")
+        found = cases.question_cases(_stream(spark, "questions", f"{scratch_dir}/in"), catalog, faqs)
+        cases.start_append(found, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = sorted(map(tuple, cases.closed_rows(spark, f"{scratch_dir}/out", cases.CASE_SCHEMA).collect()))
+    assert got == _cases(rows, 14 * day, max(r[2] for r in rows) - 74 * day)
+
+
+def test_hourly_counts_take_late_questions_but_not_too_late_ones(spark, sf_small, scratch_dir):
+    catalog, faqs = read_table(spark, sf_small, "region_catalog"), read_table(spark, sf_small, "faq_entries")
+    at = lambda day, hour, minute=0: dt.datetime(2025, 3, day, hour, minute)
+    arrivals = [[(1, at(10, 8)), (2, at(12, 9))], [(3, at(10, 8, 30))],  # late by two days
+                [(4, at(20, 1))], [(5, at(10, 8, 59)), (6, at(30, 1))]]  # question 5 is too late
+    for i, part in enumerate(arrivals):
+        spark.createDataFrame([(q, 1, t, "national total") for q, t in part], QUESTIONS).coalesce(1).write.parquet(f"{scratch_dir}/in/arrival={i}")
+        found = cases.hourly_intents(_stream(spark, "questions", f"{scratch_dir}/in"), catalog, faqs)
+        cases.start_append(found, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = sorted(map(tuple, cases.closed_rows(spark, f"{scratch_dir}/out", cases.HOUR_SCHEMA).collect()))
+    assert got == [(at(10, 8), "national", 2), (at(12, 9), "national", 1), (at(20, 1), "national", 1)]
