@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.graph import connected_components
 from ledgerline.functions.numbers import DECIMAL_NUMBER, is_clean_number
 from ledgerline.functions.order_stats import values_at_ranks
 from ledgerline.functions.ranking import top_k
@@ -286,3 +287,18 @@ def revenue_concentration(clean: DataFrame, params: CustomerParams = DEFAULT_CUS
         ratio("enterprise_revenue", "sme_revenue").alias("enterprise_sme_ratio"),
         "bottom5_revenue", ratio("top3_revenue", "bottom5_revenue").alias("top3_bottom5_ratio"),
         "customers", "regions")
+
+
+def identity_groups(raw: DataFrame) -> DataFrame:
+    """Customer ids that are linked by shared e-mail addresses, directly or through others: group_id
+    is the smallest id of the group, group_size its number of ids. Ids without such a link are left out.
+
+    An address links each of its ids with its smallest one, so a widely shared address makes no pairs."""
+    email = F.lower(F.trim("email"))
+    known = raw.select(F.trim("customer_id").alias("customer_id"), email.alias("email")).where(email != "").distinct()
+    first = known.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    links = connected_components(known.join(first, "email"), "customer_id", "first_id")
+    members = links.select(F.col("node").alias("customer_id"), F.col("component").alias("group_id"))
+    members = members.unionByName(links.select(F.col("component").alias("customer_id"), F.col("component").alias("group_id")).distinct())
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
