@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import compound_growth_pct, pct_change
 from ledgerline.functions.ranking import join_lookup, top_k, top_k_per_group
+from ledgerline.operators.enrich import clean_measures
 from ledgerline.params import DEFAULT_PANEL, PanelParams
 
 ENTITY = ["particulars", "region", "row_type"]
@@ -170,6 +171,19 @@ def kpi_by_year(clean: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     )
 
 
+def refresh_kpis(kpis: DataFrame, merged: DataFrame, changed: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """``kpis`` brought up to date after the rows ``changed`` (particulars, year) were merged into the
+    panel. Only the years that they touch are worked out again, from these years' rows and the few
+    net totals. A corrected net total also moves the growth and averages of all later years."""
+    touched = changed.agg(F.collect_set("year").alias("years"), F.min(F.when(F.col("particulars") == p.net_label, F.col("year"))).alias("net")).first()
+    years = set(touched["years"])
+    if touched["net"] is not None:
+        years |= {r["year"] for r in merged.where((F.col("particulars") == p.net_label) & (F.col("year") > touched["net"])).select("year").collect()}
+    needed = merged.where(F.col("year").isin(*years) | (F.col("particulars") == p.net_label))
+    fresh = kpi_by_year(clean_measures(needed, p), p).where(F.col("year").isin(*years))
+    return kpis.where(~F.col("year").isin(*years)).unionByName(fresh)
+
+
 def region_yoy_heatmap(clean: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """Region rows after the first panel year with rounded amount, growth and change."""
     return clean.where((F.col("row_type") == "region") & (F.col("year") > p.first_year)).select(

@@ -302,3 +302,21 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     members = members.unionByName(links.select(F.col("component").alias("customer_id"), F.col("component").alias("group_id")).distinct())
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+
+
+def rejects(raw: DataFrame, run_date: dt.date | None = None, params: CustomerParams = DEFAULT_CUSTOMERS) -> DataFrame:
+    """Raw values that would block the export, per customer_id, rule and value, with their number of rows.
+    Values are read as by the cleaning, but nothing is imputed: what can't be read breaks no rule."""
+    run = F.lit(run_date) if run_date is not None else F.current_date()
+    segment, status = F.upper(strip_ws(F.col("segment"))), F.lower(strip_ws(F.col("status")))
+
+    def missing(column: str) -> Column:
+        return F.coalesce(strip_ws(F.col(column)), F.lit("")) == ""
+    rules = [("malformed id", "customer_id", ~F.coalesce(strip_ws(F.col("customer_id")), F.lit("")).rlike(r"^C[0-9]+$")),
+             *[(f"missing {c}", c, missing(c)) for c in ("region", "segment", "status")],
+             ("bad segment", "segment", ~missing("segment") & ~segment.isin(*params.segments)),
+             ("bad status", "status", ~missing("status") & ~status.isin(*params.statuses)),
+             ("negative revenue", "revenue", to_money(F.col("revenue")) < 0), ("negative order_count", "order_count", to_count(F.col("order_count")) < 0),
+             ("future signup", "signup_date", to_iso_date(F.col("signup_date")) > run)]
+    broken = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.col(c).alias("value"))) for rule, c, test in rules]))
+    return raw.select("customer_id", F.inline(broken)).groupBy("customer_id", "rule", "value").agg(F.count("*").alias("rows"))

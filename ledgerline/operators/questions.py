@@ -323,3 +323,14 @@ def answer_coverage(answers: DataFrame) -> DataFrame:
                                         F.count_if(no_data).alias("no_data"))
     return agg.withColumn("data_share_pct", F.when(F.col("intent").isin(list(DATA_INTENTS)),
                                                    F.round(F.col("with_data") / F.col("questions") * 100, 2)))
+
+
+def unanswered_wordings(routed: DataFrame) -> DataFrame:
+    """Wordings of questions that no rule catches, most frequent first, to find rules to add.
+
+    ``routed`` also has each question's session_id, asked_at and original text as ``asked``."""
+    wording = F.trim(F.regexp_replace(F.lower(F.coalesce("asked", F.lit(""))), " +", " "))
+    return (_of(routed, "fallback").groupBy(wording.alias("wording"))
+            .agg(F.count("*").alias("questions"), F.count_distinct("session_id").alias("sessions"),
+                 F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked"))
+            .orderBy(F.desc("questions"), "wording"))

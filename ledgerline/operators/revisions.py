@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip_ws
@@ -118,3 +118,17 @@ def reconcile_totals(loaded: DataFrame, bureau: str = "Total Bureau Operations",
     return (totals.join(parts, ["level", "particulars", "year"], "left")
             .select("level", "particulars", "year", "reported", F.coalesce("part_rows", F.lit(0)).alias("part_rows"), "parts_total",
                     gap.alias("gap"), F.round(F.when(F.col("reported") != 0, gap / F.col("reported")) * 100, 4).alias("gap_pct")))
+
+
+def scale_suspects(loaded: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Amounts that are more than ``factor`` times those of the entity's nearest earlier and later year,
+    or that are exceeded by both in the same way. Missing and zero amounts take no part."""
+    by_year = Window.partitionBy("particulars").orderBy("year")
+    known = loaded.where("amount_millions != 0").select(
+        "particulars", "year", "amount_millions", F.lag("amount_millions").over(by_year).alias("previous_amount"),
+        F.lead("amount_millions").over(by_year).alias("next_amount"))
+    size = F.abs("amount_millions")
+    neighbours = F.array_compact(F.array(F.abs("previous_amount"), F.abs("next_amount")))
+    direction = (F.when(F.forall(neighbours, lambda n: size > n * factor), "high")
+                 .when(F.forall(neighbours, lambda n: size * factor < n), "low"))
+    return known.withColumn("direction", direction).where((F.size(neighbours) > 0) & F.col("direction").isNotNull())

@@ -155,3 +155,8 @@ def customer_assertions(spark: SparkSession, folder: str, run_date: dt.date | No
     """Pre-export assertions over the cleaned customers."""
     raw = raw_customers(spark, folder)
     return checks.customer_assertions(customers.clean_customers(raw, run_date), raw, run_date)
+
+
+def customer_rejects(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Raw customer values that would block the export, for the source to correct."""
+    return customers.rejects(raw_customers(spark, folder), run_date)

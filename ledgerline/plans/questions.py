@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import questions as qa
 from ledgerline.plans.panel import enriched_panel
@@ -79,3 +80,10 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
 def question_answer_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per intent, questions answered with data versus the no-data reply."""
     return qa.answer_coverage(answer_questions(spark, folder))
+
+
+def unanswered_wordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked wordings of the questions that fall through every rule."""
+    asked = read_table(spark, folder, "questions").withColumn("asked", F.col("text"))
+    return qa.unanswered_wordings(qa.route_questions(asked, read_table(spark, folder, "region_catalog"), read_table(spark, folder, "faq_entries"),
+                                                     keep=("session_id", "asked_at", "asked")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from ledgerline.operators import panel
+from ledgerline.operators import aggregates, enrich, panel
 from ledgerline.session import materialize
 from ledgerline.sources import writers
 
@@ -49,26 +49,34 @@ class NewestUpdate(StatefulProcessor):
         """Nothing to release."""
 
 
-def _merge_batch(winners: DataFrame, panel_dir: str) -> None:
-    newest = materialize(winners, "panel-updates")  # the merge reads them twice, the state may run once
-    if not newest.isEmpty():
-        writers.commit_version(panel.merge_updates(writers.read_current(newest.sparkSession, panel_dir), newest), panel_dir)
+def _merge_batch(winners: DataFrame, panel_dir: str, kpi_dir: str | None) -> None:
+    spark = winners.sparkSession
+    newest = materialize(winners, "panel-updates")  # read several times, while the state may run once
+    if newest.isEmpty():
+        return
+    writers.commit_version(panel.merge_updates(writers.read_current(spark, panel_dir), newest), panel_dir)
+    if kpi_dir:
+        merged = writers.read_current(spark, panel_dir)
+        writers.commit_version(aggregates.refresh_kpis(writers.read_current(spark, kpi_dir), merged, newest), kpi_dir)
 
 
-def start_update_merge(updates_stream: DataFrame, loaded: DataFrame, panel_dir: str, checkpoint_dir: str,
+def start_update_merge(updates_stream: DataFrame, loaded: DataFrame, panel_dir: str, checkpoint_dir: str, kpi_dir: str | None = None,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream that keeps the merged panel in ``panel_dir`` up to date.
+    """Start the stream that keeps the merged panel in ``panel_dir`` up to date, and with ``kpi_dir`` the
+    yearly KPI table there.
 
     A first run stores ``loaded``, the panel without corrections; later ones go on from what is stored."""
     spark = updates_stream.sparkSession
     if not writers.table_exists(spark, panel_dir):
         writers.commit_version(panel.as_merged(loaded), panel_dir)
+    if kpi_dir and not writers.table_exists(spark, kpi_dir):
+        writers.commit_version(aggregates.kpi_by_year(enrich.clean_measures(writers.read_current(spark, panel_dir))), kpi_dir)
     winners = (panel.trim_labels(updates_stream).withColumn("received_us", F.unix_micros("received_at"))
                .groupBy("particulars", "year")
                .transformWithState(NewestUpdate(), _NEWEST_SCHEMA, outputMode="Update", timeMode="None")
                .withColumn("received_at", F.timestamp_micros("received_us")))
     writer = (winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda batch, _: _merge_batch(batch, panel_dir)))
+              .foreachBatch(lambda batch, _: _merge_batch(batch, panel_dir, kpi_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 minutes")
     before = spark.conf.get(_STORE)
     spark.conf.set(_STORE, _ROCKSDB)  # the store that keyed operators need; read when a query starts

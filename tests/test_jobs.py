@@ -67,3 +67,22 @@ def test_customer_export_writes_typed_rows_or_reports_and_raises(spark, scratch_
         jobs.export_customers(spark, _customers(spark, "-4"), f"{scratch_dir}/bad")
     assert tuple(writers.read_current(spark, f"{scratch_dir}/bad/result").first())[1:] == (1, False, None, None)
     assert not writers.table_exists(spark, f"{scratch_dir}/bad/customers_clean")
+
+
+def test_exported_tables_and_views_are_read_back(spark, scratch_dir):
+    clean = spark.createDataFrame([("R", "R", "region", 2020, 5.0), ("b", "R", "province_city", 2020, 3.0), ("a", "R", "province_city", 2020, 2.0)],
+                                  "particulars string, region string, row_type string, year int, amount_millions double")
+    tables = {"clean_panel": clean, "national_trend": clean.groupBy("year").count()}
+    report = jobs.export_tables(spark, tables, f"{scratch_dir}/out", publish_dir=f"{scratch_dir}/published").collect()
+    assert sorted(map(tuple, report)) == [("clean_panel", 3, 3, True), ("national_trend", 1, 1, True)]
+    for folder in ("out", "published"):
+        assert sorted(map(tuple, jobs.read_export(spark, f"{scratch_dir}/{folder}", "clean_panel").collect())) == sorted(map(tuple, clean.collect()))
+    with pytest.raises(KeyError, match="growth_summary"):
+        jobs.export_tables(spark, tables, f"{scratch_dir}/other", ["clean_panel", "growth_summary"])
+    assert not os.path.exists(f"{scratch_dir}/other")
+    state = {r["table_name"]: (r["present"], r["row_count"]) for r in jobs.exported_state(spark, f"{scratch_dir}/out", ["clean_panel", "lost"]).collect()}
+    assert state == {"clean_panel": (True, 3), "lost": (False, None)}
+    jobs.register_views(spark, clean, clean.limit(1))
+    assert [r[0] for r in spark.table("v_regions").collect()] == ["R"]
+    assert sorted(r["particulars"] for r in spark.table("v_province_detail").collect()) == ["a", "b"]
+    assert (spark.table("collections_clean").count(), spark.table("collections_enriched").count()) == (3, 1)

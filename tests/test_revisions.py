@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 
 from ledgerline.functions.timejoin import as_of_join, interval_join
-from ledgerline.operators import customers, forecast, panel, revisions
+from ledgerline.operators import aggregates, customers, enrich, forecast, panel, revisions
+from ledgerline.plans import questions as q_plans
 from ledgerline.plans import revisions as plans
 from ledgerline.sources.tables import read_table
 
@@ -149,3 +150,43 @@ def test_identity_groups_follow_chains_of_addresses(spark):
             ("C6", "z@x.example"), ("C7", ""), *((f"D{i}", f"chain{i}@x.example") for i in range(20)), *((f"D{i + 1}", f"chain{i}@x.example") for i in range(19))]
     got = _rows(customers.identity_groups(spark.createDataFrame(rows, "customer_id string, email string")))
     assert got == sorted([("C1", "C1", 3), ("C2", "C1", 3), ("C3", "C1", 3)] + [(f"D{i}", "D0", 20) for i in range(20)])
+
+
+def test_kpis_follow_random_corrections(spark, sf_small, tables, scratch_dir):
+    rng = random.Random(7)
+    stored = panel.as_merged(panel.load_panel(tables[0]))
+    kpis = aggregates.kpi_by_year(enrich.clean_measures(stored))
+    names = [r[0] for r in stored.where("row_type != 'summary'").select("particulars").distinct().orderBy("particulars").limit(40).collect()]
+    for step, labels in enumerate([names, [NET, GROSS], [*names, NET]]):
+        rows = {(rng.choice(labels), rng.randrange(2005, 2025)): (rng.choice(["R", None]), rng.choice(["province_city", "region"]), rng.choice([None, 0.0, 9e5 * rng.random()]))
+                for _ in range(3)}
+        changed = spark.createDataFrame([(*key, *values, START, step) for key, values in rows.items()],
+                                        "particulars string, year int, region string, row_type string, amount_millions double, received_at timestamp, update_id long")
+        panel.merge_updates(stored, changed).write.parquet(f"{scratch_dir}/{step}")
+        stored = spark.read.parquet(f"{scratch_dir}/{step}")
+        aggregates.refresh_kpis(kpis, stored, changed).write.parquet(f"{scratch_dir}/kpis-{step}")
+        kpis = spark.read.parquet(f"{scratch_dir}/kpis-{step}")
+        assert _rows(kpis) == _rows(aggregates.kpi_by_year(enrich.clean_measures(stored)))
+
+
+def test_amounts_out_of_scale(spark):
+    rows = [("A", "R", "x", year, amount) for year, amount in enumerate([10.0, 51.0, None, 10.0, 0.0, -1.9, 10.0, 50.0], 2010)] + [("B", "R", "x", 2010, 1.0)]
+    assert _rows(revisions.scale_suspects(spark.createDataFrame(rows, PANEL))) == [
+        ("A", 2010, 10.0, None, 51.0, "low"), ("A", 2011, 51.0, 10.0, 10.0, "high"), ("A", 2015, -1.9, 10.0, 10.0, "low")]
+
+
+def test_customer_rejects(spark):
+    # made-up customers
+    rows = [(" C1 ", "CMR", "sme ", "5", "1", "2020-01-01", "ACTIVE")] * 2 + [("X1", " ", "GOV", "-1,000", "-2", "2031-05-05", "pending")] * 2 + [("C2", None, None, "N/A", "", "soon", None)]
+    raw = spark.createDataFrame(rows, "customer_id string, region string, segment string, revenue string, order_count string, signup_date string, status string")
+    assert _rows(customers.rejects(raw, dt.date(2026, 1, 1))) == sorted([
+        ("X1", "malformed id", "X1", 2), ("X1", "missing region", " ", 2), ("X1", "bad segment", "GOV", 2), ("X1", "negative revenue", "-1,000", 2),
+        ("X1", "negative order_count", "-2", 2), ("X1", "future signup", "2031-05-05", 2), ("X1", "bad status", "pending", 2),
+        ("C2", "missing region", None, 1), ("C2", "missing segment", None, 1), ("C2", "missing status", None, 1)], key=repr)
+
+
+def test_unanswered_wordings(spark, sf_small):
+    got = q_plans.unanswered_wordings(spark, sf_small).collect()
+    assert [(-r["questions"], r["wording"]) for r in got] == sorted((-r["questions"], r["wording"]) for r in got)
+    fallback = q_plans.question_intent_counts(spark, sf_small).where("intent = 'fallback'").first()["questions"]
+    assert sum(r["questions"] for r in got) == fallback and all(r["sessions"] <= r["questions"] for r in got)
