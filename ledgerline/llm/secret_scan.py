@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.expressions import after, let
+from ledgerline.llm.expressions import after, let, running
 from ledgerline.session import materialize
 
 #: kind: (pattern, the group whose length counts, least length of that group)
@@ -43,16 +43,11 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0
     gaps = F.split(text, pattern, -1)
 
     def placed(m: Column) -> Column:
-        pieces = F.arrays_zip(F.transform(gaps, lambda g: F.char_length(g)).alias("gap"), m.alias("match"), values.alias("value"))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>").alias("found"))
-
-        def step(done: Column, piece: Column) -> Column:
-            begin = done["at"] + piece["gap"]
-            end = begin + F.coalesce(F.char_length(piece["match"]), F.lit(0))
-            span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece["value"].alias("value"))
-            return F.struct(end.alias("at"), F.when(F.char_length(piece["value"]) >= least, F.array_append(done["found"], span))
-                            .otherwise(done["found"]).alias("found"))
-        return F.aggregate(pieces, start, step, lambda done: done["found"])
+        lengths = F.zip_with(F.slice(gaps, 1, F.size(m)), m, lambda gap, match: F.char_length(gap) + F.char_length(match))
+        pieces = F.arrays_zip(running(lengths, lambda total, n: total + n).alias("end"), m.alias("match"), values.alias("value"))
+        spans = F.transform(pieces, lambda p: F.struct((p["end"] - F.char_length(p["match"])).alias("start"), F.lit(kind).alias("kind"),
+                                                       p["end"].alias("end"), p["value"].alias("value")))
+        return F.filter(spans, lambda span: F.char_length(span["value"]) >= least)
     none = F.array().cast("array<struct<start:int,kind:string,end:int,value:string>>")
     return let(matches, lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(none))
 
@@ -115,8 +110,6 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, threshold: f
     base = F.concat(*[_spans(F.col("text"), kind, *rule) for kind, rule in PATTERNS.items()])
     found = materialize(docs.select("doc_id", base.alias("base"), _spans(F.col("text"), "markov", CANDIDATE).alias("tokens")), "secret-spans")
     ratios = train_ratio(_labelled_samples(docs, found) if samples is None else samples)
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    added = F.filter(apart, lambda t: _score(t["value"], ratios) > threshold)
     rank = {kind: i for i, kind in enumerate([*PATTERNS, "markov"])}
 
     def place(span: Column) -> Column:
@@ -124,5 +117,15 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, threshold: f
         for kind, i in rank.items():
             order = F.when(span["kind"] == kind, i).otherwise(order)
         return F.struct(span["start"].alias("start"), order.alias("order"), span.alias("span"))
-    in_order = F.transform(F.sort_array(F.transform(F.concat("base", added), place)), lambda s: s["span"])
-    return found.select("doc_id", in_order.alias("secrets"))
+
+    def chosen(spans: Column) -> Column:
+        """Pattern matches, and likely secrets between the end of all matches before and the next one."""
+        def matched(s: Column) -> Column:
+            return s["order"] < rank["markov"]
+        ended = running(F.transform(spans, lambda s: F.when(matched(s), s["span"]["end"]).otherwise(0)), F.greatest)
+        nexts = F.transform(F.reverse(spans), lambda s: F.when(matched(s), s["start"]).otherwise(2**31 - 1))
+        return let(ended, lambda before: let(F.reverse(running(nexts, F.least)), lambda after: F.filter(
+            spans, lambda s, i: matched(s) | ((F.get(before, i) <= s["start"]) & (F.get(after, i) >= s["span"]["end"])
+                                              & (_score(s["span"]["value"], ratios) > threshold)))))
+    in_order = let(F.sort_array(F.transform(F.concat("base", "tokens"), place)), chosen)
+    return found.select("doc_id", F.transform(in_order, lambda s: s["span"]).alias("secrets"))

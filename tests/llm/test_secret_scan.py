@@ -1,3 +1,4 @@
+import time
 import random
 import re
 
@@ -50,3 +51,16 @@ def test_trains_from_the_documents_and_takes_an_empty_table(spark):
     docs = spark.createDataFrame([(i, f"password={i * 7919:08x}{i * 104729:08x}") for i in range(50)] + [(99, "ordinary words and little else here")], schema)
     assert {len(r["secrets"]) for r in find_secrets(docs).collect()} == {0, 1}
     assert find_secrets(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_many_secrets_in_one_text_take_time_in_proportion(spark, samples):
+    # made-up credentials
+    text = lambda n: " ".join(f"token=abc{i:08d} plain words " for i in range(n))
+    docs = {n: spark.createDataFrame([(1, text(n))], "doc_id long, text string") for n in (10, 5_000, 20_000)}
+    seconds = {}
+    for n, table in docs.items():
+        start = time.monotonic()
+        spans = find_secrets(table, samples).first()["secrets"]
+        seconds[n] = time.monotonic() - start
+        assert len(spans) == n and all(text(n)[s["start"]:s["end"]].startswith("token=abc") for s in spans[::97])
+    assert seconds[20_000] < 10 * seconds[5_000]
