@@ -29,7 +29,7 @@ def load_panel(records: DataFrame) -> DataFrame:
     (NULL amounts last), then the latest loaded_at, then the largest record_id. Labels lose
     leading and trailing spaces; nothing else changes.
 
-    Written as one hash aggregate over a max of an ordered struct: partial aggregation
+    Written as one aggregate over a max of an ordered struct: partial aggregation
     collapses copies and restatements before the shuffle, so a hot key never reaches one
     task with all of its rows.
     """

@@ -283,7 +283,7 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
                       F.concat(F.col("particulars"), F.lit(" changed "), F.format_number("yoy_pct", 1),
                                F.lit("% in "), F.col("year").cast("string"), F.lit(".")))),
         with_text(answer_compare_years(routed, panel, p),
-                  F.when(F.col("status") == "need_two_years", F.lit("Please name two years to compare."))
+                  F.when(F.col("status") == "need_two_years", F.lit(NEED_TWO_YEARS))
                   .when(F.col("status") == "no_data", no_data)
                   .otherwise(F.concat(F.col("year_to").cast("string"), F.lit(" vs "), F.col("year_from").cast("string"),
                                       F.lit(": "), _fmt_money(F.col("diff")), F.lit(" ("),
@@ -310,14 +310,15 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
 
 DATA_INTENTS = ("top_region", "national", "region_value", "top_provinces", "yoy", "compare", "fastest", "lowest")
 NO_DATA = "No data for that year."
+NEED_TWO_YEARS = "Please name two years to compare."
 
 
 def answer_coverage(answers: DataFrame) -> DataFrame:
-    """Per intent: questions, how many got a data answer and how many got the no-data
-    reply; data_share_pct = round(with_data / questions × 100, 2) for data intents (NULL
+    """Per intent: questions, how many got a data answer and how many got a reply without
+    data (none for that year, or too few years named); data_share_pct = round(with_data / questions × 100, 2) for data intents (NULL
     for fixed replies such as greetings)."""
     is_data = F.col("intent").isin(list(DATA_INTENTS))
-    no_data = is_data & (F.col("answer") == NO_DATA)
+    no_data = is_data & F.col("answer").isin(NO_DATA, NEED_TWO_YEARS)
     agg = answers.groupBy("intent").agg(F.count(F.lit(1)).alias("questions"),
                                         F.count_if(is_data & ~no_data).alias("with_data"),
                                         F.count_if(no_data).alias("no_data"))

@@ -96,9 +96,10 @@ def customer_audit(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def customer_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned, typed and imputed customer table (run date: today)."""
-    return cleaned_customers(spark, folder)
+def customer_clean(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The cleaned, typed and imputed customer table. The run date (today if not given) stands in
+    for missing signup dates."""
+    return cleaned_customers(spark, folder, run_date)
 
 
 def post_clean_null_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,9 +16,9 @@ def routed_questions(spark: SparkSession, folder: str, default_year: int = 2024)
                               read_table(spark, folder, "faq_entries"), default_year)
 
 
-def route_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Intent, year, region keyword, FAQ id and list size per question."""
-    return routed_questions(spark, folder).select(*qa.ROUTED_COLUMNS)
+def route_questions(spark: SparkSession, folder: str, default_year: int = 2024) -> DataFrame:
+    """Intent, year (``default_year`` if none is named), region keyword, FAQ id and list size per question."""
+    return routed_questions(spark, folder, default_year).select(*qa.ROUTED_COLUMNS)
 
 
 def question_intent_counts(spark: SparkSession, folder: str) -> DataFrame:

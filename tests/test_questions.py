@@ -43,6 +43,6 @@ def test_answer_coverage_counts_match_the_answers(spark, data_root):
     want = {}
     for r in answers:
         q, w, n = want.get(r["intent"], (0, 0, 0))
-        missing = r["intent"] in data and r["answer"] == "No data for that year."
+        missing = r["intent"] in data and r["answer"] in ("No data for that year.", "Please name two years to compare.")
         want[r["intent"]] = (q + 1, w + (r["intent"] in data and not missing), n + missing)
     assert got == want
