@@ -2,6 +2,8 @@ import os
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
+
 from ledgerline.operators import sheets
 from ledgerline.sources.workbook import read_workbooks
 
@@ -50,3 +52,34 @@ def test_workbook_rows_feed_the_ingest(spark, scratch_dir):
     assert panel[("Prov A", 2010)] == ("Region I (North)", 1234.5)
     assert panel[("Tax Refund", 2024)] == ("SUMMARY", -5.0)
     assert len(panel) == 60
+
+
+def test_each_workbook_is_one_partition(spark, scratch_dir):
+    books = os.path.join(scratch_dir, "books")
+    os.makedirs(os.path.join(books, "2024"))
+    for i in range(5):
+        _write_xlsx(os.path.join(books, "2024" if i % 2 else "", f"{i}.xlsx"), [[f"row {r} of {i}", r] for r in range(1, 40)])
+    with open(os.path.join(books, "~$0.xlsx"), "w") as lock:
+        lock.write("made-up lock file, not a workbook")
+    got = read_workbooks(spark, books)
+    assert got.rdd.getNumPartitions() == 5
+    assert got.groupBy("source_file").count().where("count = 39").count() == 5
+    assert got.where("field1 = concat('row ', row_no, ' of ', regexp_extract(source_file, '([0-9]).xlsx', 1))").count() == 195
+    one = read_workbooks(spark, "file://" + os.path.join(books, "0.xlsx"))
+    assert one.count() == 39 and one.where("received_at IS NULL").count() == 0
+
+
+def test_a_folder_without_workbooks_has_no_rows_and_a_missing_one_fails(spark, scratch_dir):
+    assert read_workbooks(spark, scratch_dir).count() == 0
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        read_workbooks(spark, os.path.join(scratch_dir, "missing")).count()
+
+
+def test_inline_strings_and_cells_without_reference(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "plain.xlsx")
+    with zipfile.ZipFile(path, "w") as book:  # made up for the test
+        book.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>1</v></c>'
+                      '<c t="inlineStr"><is><t>two</t></is></c></row><row r="7"><c r="C7"><v>3</v></c><c><v>4</v></c>'
+                      '<c r="AA7"><v>5</v></c></row></sheetData></worksheet>')
+    rows = read_workbooks(spark, path, sheet=2).select("row_no", "field1", "field2", "field3", "field4").collect()
+    assert [tuple(r) for r in rows] == [(1, "1", "two", None, None), (7, None, None, "3", "4")]
