@@ -1,70 +1,40 @@
 """Exact order statistics per group without gathering a group into one task.
 
 ``values_at_ranks`` finds the value at given 1-based positions of each group's ascending
-order. Quantile cut points split each group into buckets; small per-bucket counts locate
-the bucket that holds each position, and only that bucket's rows are sorted. A bucket cut
-at a single (possibly hot) value needs no sort at all: its value is the answer.
+order. Equal values are counted first, so that a hot one is a single row, and the counted
+values are sorted by range. Sums per group and partition then tell where each wanted
+position lies, and only those slices are looked through.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ranking import BUCKET_ROWS, bucket_among, join_lookup
-from ledgerline.session import work_dir
+from ledgerline.functions.ranking import join_lookup
+from ledgerline.session import materialize
 
 
-def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame,
-                    buckets: int = 64, accuracy: int = 1_000, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def values_at_ranks(df: DataFrame, by: Sequence[str], value: str, positions: DataFrame) -> DataFrame:
     """For each row (by..., ``_k``) of ``positions``, the ``value`` at 1-based position
     ``_k`` of its group's ascending order (NULL values excluded).
 
-    A group is cut into at least ``buckets`` buckets, and into more where they would hold
-    over ``bucket_rows`` rows. Returns columns by..., ``_k``, ``value`` (as double); positions outside 1..n give none.
-    """
-    work_dir(df.sparkSession)
-    v = F.col(value).cast("double")
-    rows = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-
-    def cut_points(n: int) -> DataFrame:
-        # Checkpointed: the quantile sketch is not deterministic across evaluations, and the
-        # bucket counts and the bucket rows below must see the same cut points.
-        width = math.isqrt(n) + 1
-        found = rows.groupBy(*by).agg(F.count("*").alias("_rows"), F.array_distinct(F.percentile_approx(
-            "_v", [i / n for i in range(1, n)], max(accuracy, 4 * n))).alias("_cuts"))
-        starts = F.sequence(F.lit(1), F.size("_cuts"), F.lit(width))
-        return found.withColumn("_cuts", F.transform(starts, lambda i: F.slice("_cuts", i, width))).checkpoint()
-
-    cuts = cut_points(buckets)
-    needed = -(-(cuts.agg(F.max("_rows")).first()[0] or 0) // bucket_rows)
-    if needed > buckets:
-        cuts = cut_points(needed)
-    bucket, on_cut = bucket_among(F.col("_cuts"), F.col("_v"))
-    x = join_lookup(rows, cuts.drop("_rows"), by).select(*by, "_v", bucket.alias("_bucket"), on_cut.alias("_on_cut"))
-
-    stats = x.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_vmin"),
-                                          F.max("_on_cut").alias("_single"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-
-    # Locate the bucket of each wanted position (both sides are small per group).
-    s, p = stats.alias("s"), positions.alias("p")
-    cond = None
-    for c in by:
-        term = F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}"))
-        cond = term if cond is None else cond & term
-    cond = cond & (F.col("p._k") > F.col("s._before")) & (F.col("p._k") <= F.col("s._before") + F.col("s._n"))
-    located = s.join(p, cond).select(*[F.col(f"s.{c}").alias(c) for c in by], "s._bucket", "s._single",
-                                     "s._vmin", "p._k", (F.col("p._k") - F.col("s._before")).alias("_local"))
-
-    direct = located.where("_single").select(*by, "_k", F.col("_vmin").alias(value))
-    sorted_targets = located.where(~F.col("_single")).select(*by, "_bucket", "_k", "_local")
-    hits = join_lookup(x, sorted_targets, [*by, "_bucket"], how="inner")
-    w = Window.partitionBy(*by, "_bucket", "_k").orderBy("_v")
-    picked = hits.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.col("_local")) \
-        .select(*by, "_k", F.col("_v").alias(value))
-    return direct.unionByName(picked)
+    Returns columns by..., ``_k``, ``value`` (as double); positions outside 1..n give none.
+    The number of partitions follows ``spark.sql.shuffle.partitions``."""
+    rows = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counted = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    # Stored, because another evaluation could draw the ranges elsewhere.
+    counted = materialize(counted.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()), "counted-values")
+
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (counted.groupBy("_part", *by).agg(F.sum("_n").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    inside = F.col("_k") - F.col("_before")
+    wanted = (join_lookup(positions.select(*by, "_k"), slices, by, how="inner").where(inside.between(1, F.col("_rows")))
+              .select("_part", *by, "_k", inside.alias("_inside")))
+    up_to = F.sum("_n").over(Window.partitionBy("_part", *by, "_k").orderBy("_v"))
+    return (join_lookup(counted, wanted, ["_part", *by], how="inner").withColumn("_up_to", up_to)
+            .where((F.col("_inside") <= F.col("_up_to")) & (F.col("_inside") > F.col("_up_to") - F.col("_n")))
+            .select(*by, "_k", F.col("_v").alias(value)))

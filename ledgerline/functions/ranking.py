@@ -1,21 +1,19 @@
 """Ranking, top-k and join helpers that stay parallel on skewed keys.
 
 Ranks over low-cardinality groups (a year, a region) would put a whole group into one
-window task. ``rank_desc`` instead splits every group into value buckets cut at global
-quantiles, ranks inside buckets and adds each bucket's offset, so no task ever holds more
-than a slice of a group, and a hot tied value is spread over salted tasks.
+window task. ``rank_desc`` instead sorts the rows by range, ranks inside each range
+partition and adds the group's rows of earlier partitions, so no task ever holds more
+than a slice of a group, and a hot tied value is spread over several partitions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows that a value bucket should hold at most: what one task sorts. Larger inputs get more buckets.
-BUCKET_ROWS = 2_000_000
+from ledgerline.session import materialize
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,81 +54,54 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
 
 
-def bucket_among(cuts: Column, value: Column) -> tuple[Column, Column]:
-    """(bucket, tied) of a value among ascending distinct cut points.
-
-    Buckets ascend with the value. All values between two neighbouring cut points share one,
-    and a value equal to a cut point (tied) has one of its own. ``cuts`` holds the points as rows
-    of equal width, so that only the last point of each row and then one row are compared."""
-    rows_below = F.size(F.filter(cuts, lambda row: F.element_at(row, -1) < value))
-    row = F.coalesce(F.get(cuts, rows_below), F.array().cast("array<double>"))
-    width = F.coalesce(F.size(F.get(cuts, F.lit(0))), F.lit(0))
-    tied = F.array_contains(row, value)
-    return (rows_below * width + F.size(F.filter(row, lambda c: c < value))) * 2 + tied.cast("int"), tied
-
-
-def _cut_points(df: DataFrame, value: str, buckets: int, bucket_rows: int, accuracy: int) -> list[list[float]]:
-    """Quantiles of ``value`` as rows of equal width, enough for buckets of ``bucket_rows`` rows."""
-    def fetch(n: int):
-        return df.agg(F.count(value).alias("n"), F.percentile_approx(
-            value, [i / n for i in range(1, n)], max(accuracy, 4 * n)).alias("cuts")).first()
-    found = fetch(buckets)
-    needed = -(-found["n"] // bucket_rows)
-    if needed > buckets:
-        found = fetch(needed)
-    cuts = sorted({float(c) for c in found["cuts"] or [] if not math.isnan(c)})
-    width = math.isqrt(len(cuts)) + 1
-    return [cuts[i:i + width] for i in range(0, len(cuts), width)]
-
-
-def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str,
-              buckets: int = 32, salts: int = 16, accuracy: int = 1_000,
-              bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def rank_desc(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) as bigint."""
-    return ranks_desc(df, [(list(by), out)], value, buckets, salts, accuracy, bucket_rows)
+    return ranks_desc(df, [(list(by), out)], value)
 
 
-def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], value: str,
-               buckets: int = 32, salts: int = 16, accuracy: int = 1_000,
-               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def ranks_desc(df: DataFrame, groupings: Sequence[tuple[Sequence[str], str]], value: str) -> DataFrame:
     """Add one RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST) column per
     (by, out) grouping, as bigint; NULL group values form one group.
 
-    Works in three parallel steps:
-    1. global quantile cut points of ``value``, one for each ``bucket_rows`` rows and at
-       least ``buckets`` (a small aggregate, fetched once);
-    2. each row gets a bucket: values strictly between two cut points share a bucket,
-       each cut point value (a possibly hot tie) and NULL get a bucket of their own and
-       are spread over ``salts`` tasks, since all rows of such a bucket tie;
-    3. rank inside (group, bucket) plus the number of rows of the group in earlier
-       buckets, taken from a small per-(group, bucket) count table.
-    List groupings from coarse to fine (e.g. year, then year and region): the finer
-    windows reuse the coarser one's shuffle, since its keys are a subset of theirs.
-    Cut points only balance bucket sizes (ranks are exact whatever they are), so a small
-    sketch ``accuracy`` suffices.
+    The first grouping's keys must be among those of each other one (e.g. year, then year
+    and region), so that one sorted order serves them all:
+    1. rows are range-partitioned by the first keys and the value. A hash of the row comes
+       last, so that the rows of a hot tied value are parted too;
+    2. each row is ranked within its slice, the part of its group in one partition, and
+       stored, because another evaluation could draw the ranges elsewhere;
+    3. ``_slice_starts`` adds up the slices before, a table of one row per slice.
+    The number of partitions follows ``spark.sql.shuffle.partitions``.
     """
-    v = F.col(value)
-    # The cut points are fetched once: the quantile sketch merges partial results in arrival
-    # order, so re-evaluating it in two branches of the plan could bucket the same row differently.
-    points = _cut_points(df, value, buckets, bucket_rows, accuracy)
-    cuts = F.array(*[F.array(*map(F.lit, row)) for row in points]).cast("array<array<double>>")
-    ascending, on_cut = bucket_among(cuts, v)
-    last = 2 * sum(map(len, points[:1])) * len(points) + 1
-    x = df.withColumn("_bucket", F.when(v.isNull(), F.lit(last + 1)).otherwise(F.lit(last) - ascending))
-    tied = v.isNull() | on_cut
-    x = x.withColumn("_salt", F.when(tied, F.pmod(F.xxhash64(*df.columns), F.lit(salts))).otherwise(F.lit(0)))
-
-    offsets = []
+    order = F.col(value).desc_nulls_last()
+    x = (df.repartitionByRange(*groupings[0][0], order, F.xxhash64(*df.columns))
+         .withColumn("_part", F.spark_partition_id()))
     for by, out in groupings:
-        counts = x.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets.append(counts.select(*by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                                     .alias(f"_off_{out}")))
+        x = x.withColumn(f"_in_{out}", F.rank().over(Window.partitionBy("_part", *by).orderBy(order)).cast("long"))
+    x = stored = materialize(x, "ranks")
     for by, out in groupings:
-        local = F.rank().over(Window.partitionBy(*by, "_bucket", "_salt").orderBy(v.desc_nulls_last()))
-        x = x.withColumn(f"_loc_{out}", local.cast("long"))
-    for (by, out), off in zip(groupings, offsets):
-        x = join_lookup(x, off, [*by, "_bucket"])
-        x = x.withColumn(out, (F.col(f"_off_{out}") + F.col(f"_loc_{out}")).cast("long")) \
-            .drop(f"_off_{out}", f"_loc_{out}")
-    return x.drop("_bucket", "_salt")
+        x = join_lookup(x, _slice_starts(stored, by, value, f"_in_{out}"), ["_part", *by])
+        inside = F.col(f"_in_{out}")
+        x = x.withColumn(out, F.when(inside == 1, F.col("_first_rank")).otherwise(F.col("_before") + inside))
+        x = x.drop("_before", "_first_rank", f"_in_{out}")
+    return x.drop("_part")
+
+
+def _slice_starts(ranked: DataFrame, by: Sequence[str], value: str, inside: str) -> DataFrame:
+    """(_part, by..., _before, _first_rank): for each slice the rows of its group in earlier
+    partitions, and the rank of its first value.
+
+    A slice may begin with the value that ended the one before. That value's rank comes from
+    the slice where it began: the last one that holds a larger value or starts with it."""
+    v = F.col(value)
+    slices = ranked.groupBy("_part", *by).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(inside).alias("_last_inside"), F.max(v).alias("_top"),
+        F.when(F.count(v) == F.count(F.lit(1)), F.min(v)).alias("_low"))
+    group = Window.partitionBy(*by).orderBy("_part")
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        "*", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        ((F.row_number().over(group) > 1) & F.col("_top").eqNullSafe(F.lag("_low").over(group))).alias("_goes_on"))
+    last_rank = F.when((F.col("_last_inside") > 1) | ~F.col("_goes_on"), F.col("_before") + F.col("_last_inside"))
+    slices = slices.withColumn("_last_rank", last_rank)
+    first_rank = F.when(F.col("_goes_on"), F.last("_last_rank", ignorenulls=True).over(earlier)).otherwise(F.col("_before") + 1)
+    return slices.select("_part", *by, "_before", first_rank.alias("_first_rank"))

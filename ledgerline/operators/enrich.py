@@ -2,19 +2,21 @@
 
 Per-entity columns come from windows partitioned by particulars (an entity has one row
 per year, so these partitions stay small). Per-year and per-class values come from small
-aggregate tables joined back, and ranks over a year or a region use the bucketed
-``rank_desc``, so no window is ever partitioned by a low-cardinality key alone.
+aggregate tables joined back, and ranks over a year or a region use ``ranks_desc``,
+which sorts by range, so no window is ever partitioned by a low-cardinality key alone.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct_change, safe_div
 from ledgerline.functions.ranking import join_lookup, ranks_desc
 from ledgerline.params import DEFAULT_PANEL, PanelParams
+from ledgerline.session import materialize
 
 ENRICHED_COLUMNS = ["particulars", "region", "row_type", "year", "amount_millions", "prev_amount",
                     "national_total", "yoy_pct", "share_of_national_pct", "is_covid_year", "is_flagship"]
@@ -36,14 +38,15 @@ def national_totals(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFra
             .select("year", F.round("amount_millions", 6).alias("national_total")))
 
 
-def _with_entity_windows(panel: DataFrame, p: PanelParams) -> DataFrame:
+def _with_entity_windows(panel: DataFrame, totals: DataFrame, p: PanelParams, keep: Sequence[str] = ()) -> DataFrame:
     """Rounded amounts plus every per-entity window column, all over one partitioning by
-    particulars (so one shuffle serves them), followed by the per-year total lookup."""
+    particulars (so one shuffle serves them), followed by the lookup of the year's total.
+    ``keep`` names columns of the panel to pass on."""
     amount = F.col("amount_millions")
     by_entity = Window.partitionBy("particulars")
     ordered = by_entity.orderBy("year")
     base = panel.select("particulars", "region", "row_type", "year",
-                        F.round("amount_millions", 6).alias("amount_millions"))
+                        F.round("amount_millions", 6).alias("amount_millions"), *keep)
     windowed = base.select(
         "*",
         F.lag("amount_millions").over(ordered).alias("prev_amount"),
@@ -51,7 +54,7 @@ def _with_entity_windows(panel: DataFrame, p: PanelParams) -> DataFrame:
         F.min("year").over(by_entity).alias("_base_year"),
         F.min(F.when(amount > 0, amount)).over(by_entity).alias("_base_amount"),
     )
-    with_total = join_lookup(windowed, national_totals(panel, p), ["year"])
+    with_total = join_lookup(windowed, totals, ["year"])
     return with_total.withColumns({
         "yoy_pct": pct_change(amount, F.col("prev_amount"), 2),
         "share_of_national_pct": F.round(safe_div(amount, F.col("national_total")) * F.lit(100.0), 4),
@@ -66,7 +69,7 @@ def enrich_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
 
     prev_amount is the entity's previous row (not the previous calendar year). The year's
     net total is a small per-year lookup, joined after the entity window."""
-    return _with_entity_windows(panel, p).select(*ENRICHED_COLUMNS)
+    return _with_entity_windows(panel, national_totals(panel, p), p).select(*ENRICHED_COLUMNS)
 
 
 def bucket_label(year: Column, p: PanelParams = DEFAULT_PANEL) -> Column:
@@ -81,9 +84,9 @@ def bucket_label(year: Column, p: PanelParams = DEFAULT_PANEL) -> Column:
 MEASURE_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("regional_rank", "national_rank", "vs_peer_avg")]
 
 
-def _measures(panel: DataFrame, p: PanelParams) -> DataFrame:
+def _measures(panel: DataFrame, totals: DataFrame, p: PanelParams, keep: Sequence[str] = ()) -> DataFrame:
     amount = F.col("amount_millions")
-    df = _with_entity_windows(panel, p)
+    df = _with_entity_windows(panel, totals, p, keep)
     years_on = F.col("year") - F.col("_base_year")
     cagr = F.when((F.col("year") != F.col("_base_year")) & (amount > 0),
                   F.round((F.pow(safe_div(amount, F.col("_base_amount")), F.lit(1.0) / years_on.cast("double"))
@@ -100,24 +103,24 @@ def clean_measures(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFram
     """The clean panel's per-row columns without the two ranks and the peer gap: every
     value equals the clean panel's, for consumers that never read ranks (the aggregate
     tables), so they skip the rank shuffles."""
-    return _measures(panel, p).select(*ENRICHED_COLUMNS[:3], F.col("year").cast("smallint").alias("year"),
+    return _measures(panel, national_totals(panel, p), p).select(*ENRICHED_COLUMNS[:3], F.col("year").cast("smallint").alias("year"),
                                       *MEASURE_COLUMNS[4:])
 
 
-def clean_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL, persist: bool = True) -> DataFrame:
+def clean_panel(panel: DataFrame, p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """The clean panel from the loaded panel: enriched rows plus rolling average, growth
     from base, period bucket, change, the two ranks and the gap to the peer mean.
 
     Ranks are taken among rows of every class (a region's own row shares its year), and
-    shown on 'province_city' rows only. The per-row measures are persisted once because
-    the peer and rank lookups fan out from them; both ranks share one bucketed shuffle."""
+    shown on 'province_city' rows only. The loaded panel is stored once, since the totals,
+    the peer means, the ranks and the rows themselves are all read from it."""
     amount = F.col("amount_millions")
-    df = _measures(panel, p)
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    peers = df.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
-    df = join_lookup(df, peers, ["row_type", "year"])
-    df = ranks_desc(df, [(["year"], "_national_rank"), (["year", "region"], "_regional_rank")], "amount_millions")
+    panel = materialize(panel.select("particulars", "region", "row_type", "year", F.round(amount, 6).alias("amount_millions")),
+                        "loaded-panel")
+    ranks = ["_national_rank", "_regional_rank"]
+    ranked = ranks_desc(panel, list(zip((["year"], ["year", "region"]), ranks, strict=True)), "amount_millions")
+    peers = panel.groupBy("row_type", "year").agg(F.avg("amount_millions").alias("_peer_avg"))
+    df = join_lookup(_measures(ranked, national_totals(panel, p), p, ranks), peers, ["row_type", "year"])
     is_province = F.col("row_type") == "province_city"
     return df.select(
         *ENRICHED_COLUMNS[:3], F.col("year").cast("smallint").alias("year"), *ENRICHED_COLUMNS[4:],
@@ -132,8 +135,7 @@ def province_rank_view(enriched: DataFrame) -> DataFrame:
     """Ranks of provinces and cities among themselves only: nationally per year and
     within (year, region), NULL region one group, ties sharing a rank."""
     prov = enriched.where(F.col("row_type") == "province_city") \
-        .select("year", "region", "particulars", "amount_millions", "yoy_pct") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("year", "region", "particulars", "amount_millions", "yoy_pct")
     prov = ranks_desc(prov, [(["year"], "national_rank"), (["year", "region"], "regional_rank")],
                       "amount_millions")
     return prov.select("year", "region", "particulars", "amount_millions", "yoy_pct",

@@ -27,7 +27,7 @@ def _plain_rank(rows, group_idx, value_idx):
     return out
 
 
-def test_bucketed_ranks_match_brute_force_with_hot_ties_and_nulls(spark):
+def test_ranks_match_brute_force_with_hot_ties_and_nulls(spark):
     rng = random.Random(7)
     rows = []
     for i in range(600):
@@ -37,7 +37,7 @@ def test_bucketed_ranks_match_brute_force_with_hot_ties_and_nulls(spark):
         value = 5.0 if i % 3 == 0 else (None if i % 17 == 0 else float(rng.randint(0, 50)))
         rows.append((i, year, region, value))
     df = spark.createDataFrame(rows, "id long, year int, region string, amount double")
-    got = ranks_desc(df, [(["year"], "r_year"), (["year", "region"], "r_region")], "amount", buckets=8, salts=4)
+    got = ranks_desc(df, [(["year"], "r_year"), (["year", "region"], "r_region")], "amount")
     got = {r["id"]: (r["r_year"], r["r_region"]) for r in got.collect()}
     by_year = _plain_rank(rows, [1], 3)
     by_region = _plain_rank(rows, [1, 2], 3)
@@ -51,7 +51,7 @@ def test_values_at_ranks_match_sorted_lists(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     wanted = [(g, k) for g in ("s0", "s1", "s2") for k in (1, 2, 50, 100, 101)]
     pos = spark.createDataFrame(wanted, "g string, _k long")
-    got = {(r["g"], r["_k"]): r["v"] for r in values_at_ranks(df, ["g"], "v", pos, buckets=4).collect()}
+    got = {(r["g"], r["_k"]): r["v"] for r in values_at_ranks(df, ["g"], "v", pos).collect()}
     for g, k in wanted:
         ordered = sorted(v for gg, v in rows if gg == g)
         if k <= len(ordered):

@@ -15,8 +15,8 @@ def test_no_window_is_partitioned_by_year_or_region_alone(spark, sf_small):
     specs = re.findall(r"windowspecdefinition\(([^)]*?)(?:,\s*specifiedwindowframe|\))", plan)
     assert specs
     for spec in specs:
-        if "_bucket" in spec:
-            continue  # windows over the small per-(group, bucket) count table
+        if "_part" in spec:
+            continue  # windows inside range partitions, or over the table with one row for each of their groups
         keys = [k.strip().split("#")[0] for k in spec.split(",") if " ASC" not in k and " DESC" not in k]
         assert keys not in (["year"], ["year", "region"], ["region", "year"], ["row_type", "year"]), spec
 
