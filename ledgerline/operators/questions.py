@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.ranking import join_lookup, top_k, top_k_per_group
 from ledgerline.functions.text import first_match_in, strip_ws
 from ledgerline.params import DEFAULT_PANEL, PanelParams
+from ledgerline.session import materialize
 
 # Intent rules in the order they are tried. Each pattern is searched anywhere in the
 # trimmed text, case-insensitively, except where it is anchored with ^.
@@ -243,14 +244,31 @@ def _fmt_money(col: Column) -> Column:
             .otherwise(F.concat(F.format_number(col, 2), F.lit(" million"))))
 
 
+def _with_answer_key(routed: DataFrame, p: PanelParams) -> tuple[DataFrame, DataFrame]:
+    """The questions with an ``_asked`` key of all that their answer depends on, and one
+    routed row for each key, which stands in it for the question's id."""
+    years = F.regexp_extract_all("text", F.lit(p.year_regex), 1)
+    compared = F.when(F.size(years) > 1, F.concat_ws(" ", F.array_min(years), F.array_max(years))).otherwise(F.concat_ws(" ", years))
+    compare = F.col("intent") == "compare"
+    slots = {"intent": F.col("intent"), "year": F.when(~compare, F.col("year")),
+             "region_keyword": F.when(~compare, F.col("region_keyword")), "faq_id": F.col("faq_id"),
+             "top_n": F.col("top_n"), "text": F.when(compare, compared)}
+    key = F.to_json(F.struct(*[c.alias(name) for name, c in slots.items()]))
+    asked = routed.select(key.alias("question_id"), *[c.alias(name) for name, c in slots.items()]).distinct()
+    return routed.withColumn("_asked", key), materialize(asked, "asked")
+
+
 def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, faqs: DataFrame,
                      p: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """One templated answer per question: (question_id, intent, year, region_keyword, answer).
 
-    Each intent's answer rows are built by its own lookup, list answers are folded into
-    one text per question, and all are unioned; questions of other intents get fixed
-    replies.
+    Questions that ask the same share one answer, which is worked out once. There are at most
+    as many as intents, years, region keywords and list sizes combine to, however many the
+    questions, so the answers are broadcast and the questions stay where they are. Each
+    intent's answers come from its own lookup; other intents get fixed replies.
     """
+    questions, routed = _with_answer_key(routed, p)
+
     def with_text(df: DataFrame, text: Column) -> DataFrame:
         return df.select("question_id", text.alias("answer"))
 
@@ -303,9 +321,10 @@ def answer_questions(routed: DataFrame, panel: DataFrame, catalog: DataFrame, fa
                                                     "comparisons between years or the fastest growers."))
              .when(F.col("intent") == "faq", F.col("_faq_answer"))
              .when(F.col("intent") == "fallback", F.lit("Sorry, I did not understand the question.")))
-    joined = base.join(answered, "question_id", "left")
-    return joined.select("question_id", "intent", "year", "region_keyword",
-                         F.coalesce(fixed, F.col("answer"), no_data).alias("answer"))
+    answers = base.join(answered, "question_id", "left").select(
+        F.col("question_id").alias("_asked"), F.coalesce(fixed, F.col("answer"), no_data).alias("answer"))
+    return questions.join(F.broadcast(answers), "_asked", "left").select(
+        "question_id", "intent", "year", "region_keyword", "answer")
 
 
 DATA_INTENTS = ("top_region", "national", "region_value", "top_provinces", "yoy", "compare", "fastest", "lowest")
