@@ -86,3 +86,11 @@ def test_exported_tables_and_views_are_read_back(spark, scratch_dir):
     assert [r[0] for r in spark.table("v_regions").collect()] == ["R"]
     assert sorted(r["particulars"] for r in spark.table("v_province_detail").collect()) == ["a", "b"]
     assert (spark.table("collections_clean").count(), spark.table("collections_enriched").count()) == (3, 1)
+
+
+def test_dashboard_datasets_are_saved_in_order(spark, sf_small):
+    paths = {r["dataset"]: r["path"] for r in jobs.dashboard_refresh(spark, sf_small).collect()}
+    for dataset, key in (("trend", "year"), ("heatmap", "region"), ("map", "region")):
+        file, = glob.glob(os.path.join(paths[dataset].removeprefix("file:"), "*.json"))
+        values = [json.loads(line)[key] for line in open(file, encoding="utf-8")]
+        assert len(values) > 1 and values == sorted(values)
