@@ -60,13 +60,14 @@ def _on_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, out_dir: str)
     log = writers.append_log(spark, f"{out_dir}/{STAGING}")
     seen = log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
     if not seen:
-        batch = batch.persist()
+        part = writers.new_part(f"{out_dir}/{STAGING}")
+        # A batch can arrive as one large file. Dealt out here, it is ingested by many tasks.
+        batch.repartition("source_file", "row_no").write.parquet(part)
         # Files and newest arrival time of this batch: one row per file in the batch.
-        meta = batch.groupBy("source_file").agg(F.max("received_at").alias("t")).collect()
+        meta = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(part).groupBy("source_file") \
+            .agg(F.max("received_at").alias("t")).collect()
         if meta:
-            writers.append_part(batch, f"{out_dir}/{STAGING}", batch_id, sorted(r["source_file"] for r in meta),
-                                high=max(r["t"] for r in meta))
-        batch.unpersist()
+            writers.commit_part(spark, part, batch_id, sorted(r["source_file"] for r in meta), high=max(r["t"] for r in meta))
     ingest_complete_files(spark, catalog, out_dir, batch_id=batch_id)
 
 

@@ -12,7 +12,7 @@ from ledgerline.operators import panel as panel_ops
 from ledgerline.plans import questions as q_plans
 from ledgerline.plans import sheets as s_plans
 from ledgerline.sources import writers
-from ledgerline.sources.tables import read_stream_table, read_table
+from ledgerline.sources.tables import SCHEMAS, SHEET_FIELDS, read_stream_table, read_table
 from ledgerline.streaming import cases
 from ledgerline.streaming import questions as q_stream
 from ledgerline.streaming import sheets as s_stream
@@ -91,6 +91,19 @@ def test_sheet_stream_ingests_each_file_once(spark, sf_small, scratch_dir):
     assert len(got) == len(want) and set(map(tuple, got)) == set(map(tuple, want))
 
 
+def test_a_batch_of_one_file_is_staged_in_several(spark, scratch_dir):
+    """Made-up cells of hash digits, so that the batch is large enough to be parted."""
+    cells = [F.sha2(F.concat_ws("-", "id", F.lit(c)), 256).alias(c) for c in SHEET_FIELDS]
+    rows = spark.range(0, 3000, 1, 1).select(F.col("id").alias("sheet_row_id"), F.lit("one.xlsx").alias("source_file"),
+                                             F.col("id").alias("row_no"), F.lit(dt.datetime(2025, 1, 1)).alias("received_at"), *cells)
+    rows.write.parquet(f"{scratch_dir}/in/arrival=0")
+    catalog = spark.createDataFrame([], SCHEMAS["region_catalog"])
+    s_stream.start_sheet_ingest(_stream(spark, "sheet_rows", f"{scratch_dir}/in"), catalog, f"{scratch_dir}/out",
+                                f"{scratch_dir}/ck").awaitTermination()
+    staged = writers.read_appended(spark, f"{scratch_dir}/out/{s_stream.STAGING}")
+    assert staged.count() == 3000 and len(staged.inputFiles()) > 1
+
+
 @pytest.mark.parametrize("step", ["ingest", "headerless_files", "ingest_report", "commit_part"])
 def test_sheet_ingest_stopped_at_any_step_neither_loses_nor_repeats_rows(spark, sf_small, scratch_dir, monkeypatch, step):
     rows = read_table(spark, sf_small, "sheet_rows")
