@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,17 +70,20 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def commit_version(df: DataFrame, table_dir: str, fmt: str = "parquet", options: dict[str, str] | None = None,
-                   sort_by: list[str] | None = None, partitions: int | None = None) -> str:
+                   sort_by: Sequence[str | Column] | None = None, partitions: int | None = None,
+                   in_ranges: bool = False) -> str:
     """Write ``df`` as a new version of ``table_dir`` and commit it; returns its path.
 
     With ``sort_by`` the rows are range-partitioned and sorted on the key, so every file
-    covers a key range and carries tight min/max statistics for readers' pruning."""
+    covers a key range and carries tight min/max statistics for readers' pruning. Rows that
+    come in such ranges already (``in_ranges``) are sorted without a shuffle."""
     spark = df.sparkSession
     version = new_version_name()
     path = f"{table_dir}/version={version}"
     out = df
     if sort_by:
-        out = (out.repartitionByRange(partitions, *sort_by) if partitions else out.repartitionByRange(*sort_by))
+        if not in_ranges:
+            out = (out.repartitionByRange(partitions, *sort_by) if partitions else out.repartitionByRange(*sort_by))
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.format(fmt).mode("errorifexists")
     for k, v in (options or {}).items():
@@ -92,11 +96,12 @@ def commit_version(df: DataFrame, table_dir: str, fmt: str = "parquet", options:
 
 
 def write_parquet_table(df: DataFrame, table_dir: str, name: str, codec: str = "zstd",
-                        sort_by: list[str] | None = None) -> WriteResult:
+                        sort_by: list[str] | None = None, in_ranges: bool = False) -> WriteResult:
     """Commit ``df`` as ZSTD (or other codec) Parquet sorted by its key, then read the
     committed files back for their row count and size."""
     path = commit_version(df, table_dir, "parquet",
-                          {"compression": codec, "parquet.block.size": str(PARQUET_BLOCK_BYTES)}, sort_by)
+                          {"compression": codec, "parquet.block.size": str(PARQUET_BLOCK_BYTES)}, sort_by,
+                          in_ranges=in_ranges)
     spark = df.sparkSession
     rows = spark.read.parquet(path).count()
     return WriteResult(name, path, rows, _folder_bytes(spark, path))
