@@ -33,3 +33,10 @@ def test_filters_reach_the_scan_when_no_window_needs_other_years(spark, sf_small
 def test_top_lists_are_distributed_top_k(spark, sf_small):
     assert "TakeOrderedAndProject" in _plan(customers.top_customers(spark, sf_small))
     assert "TakeOrderedAndProject" in _plan(dashboard.top_provinces_slice(spark, sf_small))
+
+
+def test_feed_is_dealt_out_by_entity_once_and_not_sorted_before(spark, sf_small):
+    plan = _plan(panel.kpi_by_year(spark, sf_small))
+    by_entity = re.findall(r"Exchange hashpartitioning\(particulars#.*", plan)
+    assert len(by_entity) == 1 and "year" not in by_entity[0]
+    assert "Sort" not in plan.split(by_entity[0])[1]

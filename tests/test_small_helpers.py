@@ -2,6 +2,7 @@ import json
 import os
 
 from ledgerline.functions.formatting import fmt_magnitude, fmt_pct, short_region
+from ledgerline.functions.text import squish, strip_ws
 from ledgerline.sources.catalog import describe, list_objects, read_panel_file
 
 
@@ -37,3 +38,10 @@ def test_scale_conf_grows_with_input():
     big = scale_conf(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_stripped_white_space_is_what_the_pattern_calls_so(spark):
+    chars = spark.createDataFrame([(i, f"{chr(i)}a{chr(i)}b{chr(i)}{chr(i)}") for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000], "i int, s string")
+    stripped = chars.where(strip_ws("s") != chars.s).select("i", strip_ws("s").alias("t")).collect()
+    assert {r["i"] for r in stripped} == {r["i"] for r in chars.where((squish(chars.s) == "a b")).collect()}
+    assert len(stripped) == 25 and all(r["t"] == f"a{chr(r['i'])}b" for r in stripped)
