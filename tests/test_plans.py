@@ -40,3 +40,12 @@ def test_feed_is_dealt_out_by_entity_once_and_not_sorted_before(spark, sf_small)
     by_entity = re.findall(r"Exchange hashpartitioning\(particulars#.*", plan)
     assert len(by_entity) == 1 and "year" not in by_entity[0]
     assert "Sort" not in plan.split(by_entity[0])[1]
+
+
+def test_yearly_totals_are_joined_without_shuffling_the_panel_by_year(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        plan = _plan(panel.panel_enrich(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
