@@ -88,6 +88,17 @@ def test_exported_tables_and_views_are_read_back(spark, scratch_dir):
     assert (spark.table("collections_clean").count(), spark.table("collections_enriched").count()) == (3, 1)
 
 
+def test_export_holds_no_second_copy_of_panel_rows(spark, scratch_dir, monkeypatch):
+    clean = spark.createDataFrame([("a", 2020, 2.0), ("b", 2020, 3.0)], "particulars string, year int, amount_millions double").persist()
+    tables = {"clean_panel": clean, "province_rank_table": clean.where("amount_millions > 2"), "national_trend": clean.groupBy("year").count()}
+    held, write = {}, writers.write_parquet_table
+    monkeypatch.setattr(writers, "write_parquet_table", lambda df, path, name, *more: held.update({name: df.storageLevel.useMemory}) or write(df, path, name, *more))
+    report = jobs.export_tables(spark, tables, scratch_dir, in_ranges=jobs.PANEL_ROWS).collect()
+    assert sorted(map(tuple, report)) == [("clean_panel", 2, 2, True), ("national_trend", 1, 1, True), ("province_rank_table", 1, 1, True)]
+    assert held == {"clean_panel": True, "province_rank_table": False, "national_trend": True}
+    assert not clean.storageLevel.useMemory
+
+
 def test_dashboard_datasets_are_saved_in_order(spark, sf_small):
     paths = {r["dataset"]: r["path"] for r in jobs.dashboard_refresh(spark, sf_small).collect()}
     for dataset, key in (("trend", "year"), ("heatmap", "region"), ("map", "region")):
