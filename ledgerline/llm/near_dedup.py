@@ -12,7 +12,8 @@ shingle sets.
 A dense region first gives each document its closest neighbour and its closest hub. This
 joins most copies, and what is joined needs no more comparisons. Where documents of one
 region still are in different groups, such as many that share a template, they are searched
-again in fresh forests, for pairs between groups only, until these find no more links.
+again in fresh forests, for pairs between groups only, until these find no more links. Their
+signatures are compared in more bits, as most of these pairs are just below the limit.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ FAR_DIFFERING_BITS = 10
 #: Of the 96 one-bit samples of two signatures, a pair at 0.8 differs in 10 on average,
 #: and in more than 26 about twice in a million. Other pairs are dropped unconfirmed.
 MAX_DIFFERING_BITS = 26
-#: The limit for pairs between groups. A pair at 0.8 exceeds it about once in 2,000 forests, and
-#: dense regions are searched in several.
-BETWEEN_DIFFERING_BITS = 20
+#: One-bit samples compared for pairs between groups, and their limit. A pair at 0.8 differs in 51 on
+#: average and exceeds the limit about once in 2,000 forests, and dense regions are searched in
+#: several. Pairs below 0.65 are mostly dropped unconfirmed.
+BETWEEN_BITS = 512
+BETWEEN_DIFFERING_BITS = 75
 #: Members compared with one anchor document per task group.
 GROUP_MEMBERS = 64
 #: Forests in a row that must find no new link before the search of dense regions ends.
@@ -53,9 +56,9 @@ QUIET_FORESTS = 2
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
-def _factors(forest: int) -> np.ndarray:
-    """Odd multipliers, one for each hash function of a forest."""
-    return np.random.default_rng(20240501 + forest).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def _factors(forest: int, count: int) -> np.ndarray:
+    """Odd multipliers, one for each hash function of a forest. More of them begin with the same ones."""
+    return np.random.default_rng(20240501 + forest).integers(1, 2**63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _WordHashes(dict):
@@ -90,20 +93,21 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    low = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
+    low = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 256):
         np.minimum(low, (shingles[start:start + 256, None] * factors).min(axis=0), out=low)
     return low >> np.uint64(32)
 
 
 _SKETCH_SCHEMA = ("doc_id long, n_shingles long, set_key binary, buckets array<long>, orders array<long>, "
-                  "bits_a long, bits_b long")
+                  "bits binary")
 
 
-def _sketches(size: int, forest: int = 0):
+def _sketches(size: int, forest: int = 0, n_bits: int = HASHES):
     """Signature of each text as its place in every tree: the bucket of the first
-    components, and an order key of the next eight, one byte each."""
-    factors = _factors(forest)
+    components, and an order key of the next eight, one byte each. ``n_bits`` components
+    give one bit each."""
+    factors = _factors(forest, n_bits)
     rotation = (np.arange(TREES)[:, None] * DEPTH + np.arange(DEPTH + 8)[None, :]) % HASHES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,15 +129,13 @@ def _sketches(size: int, forest: int = 0):
             order = np.zeros_like(bucket)
             for i in range(8):
                 order = (order << np.uint64(8)) | (trees[:, :, DEPTH + i] & np.uint64(0xFF))
-            bits = (signature >> np.uint64(9)) & np.uint64(1)
-            place = np.uint64(1) << np.arange(HASHES // 2, dtype=np.uint64)
-            halves = [(bits[:, :HASHES // 2] * place).sum(axis=1), (bits[:, HASHES // 2:] * place).sum(axis=1)]
+            bits = np.packbits((signature >> np.uint64(9)) & np.uint64(1) != 0, axis=1)
             edges = pa.array(np.arange(0, bucket.size + 1, TREES, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
                  *(pa.ListArray.from_arrays(edges, pa.array(x.reshape(-1).view(np.int64))) for x in (bucket, order)),
-                 *(pa.array(x.astype(np.uint64).view(np.int64)) for x in halves)],
-                names=["doc_id", "n_shingles", "set_key", "buckets", "orders", "bits_a", "bits_b"])
+                 pa.array([x.tobytes() for x in bits], pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "buckets", "orders", "bits"])
     return run
 
 
@@ -145,7 +147,7 @@ _REGION_BITS = (0, 16, 32)
 
 
 def _differing(bits: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bits[:, left] ^ bits[:, right]).sum(axis=0, dtype=np.int64)
+    return np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64)
 
 
 def _lengths(starts: np.ndarray, rows: int) -> np.ndarray:
@@ -157,29 +159,30 @@ def _hubs(region: np.ndarray, bits: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
     lengths = _lengths(starts, len(region))
     of = np.repeat(np.arange(len(starts)), lengths)
-    single = np.unpackbits(np.ascontiguousarray(bits.T).view(np.uint8), axis=1)
-    common = 2 * np.add.reduceat(single, starts, axis=0, dtype=np.int64) > lengths[:, None]
+    single = np.unpackbits(bits.view(np.uint8), axis=1)
+    common = 2 * np.add.reduceat(single, starts, axis=0, dtype=np.int32) > lengths[:, None]
     away = (single != common[of]).sum(axis=1)
     return np.lexsort((away, of))[starts][of]
 
 
 def _find_candidates(between_groups: bool):
-    """Scan one stretch of the sorted orders: bucket, place, doc_id, group, bits_a, bits_b.
+    """Scan one stretch of the sorted orders: bucket, place, doc_id, group, bits.
 
     Emits candidate pairs (a, b) of different groups, and with an empty b the documents of buckets
     too full for the reach. At first, when every document is a group, only the closest neighbour and
     hub are candidates of a document there, marked as a ``choice``. ``between_groups`` takes all
     neighbours and hubs, and of full buckets only those with a candidate."""
     limit = BETWEEN_DIFFERING_BITS if between_groups else MAX_DIFFERING_BITS
+    far_limit = FAR_DIFFERING_BITS * BETWEEN_BITS // HASHES if between_groups else FAR_DIFFERING_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((6, 0), np.int64)
+        held, held_bits = np.empty((4, 0), np.int64), b""
         for batch in batches:
-            rows = np.concatenate([held, np.stack([np.asarray(c).astype(np.int64, copy=False) for c in batch.columns])], axis=1)
-            bucket, place, doc, group = rows[:4]
-            bits = rows[4:].astype(np.uint64)
+            rows = np.concatenate([held, np.stack([np.asarray(c).astype(np.int64, copy=False) for c in batch.columns[:4]])], axis=1)
+            bucket, place, doc, group = rows
             if not len(bucket):
                 continue
+            bits = np.frombuffer(held_bits + b"".join(batch.column(4).to_pylist()), np.uint32).reshape(len(bucket), -1)
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
             lengths = _lengths(starts, len(bucket))
             full = lengths > REACH + 1
@@ -190,14 +193,14 @@ def _find_candidates(between_groups: bool):
             for step in range(1, FAR_REACH + 1):
                 near = np.flatnonzero((bucket[step:] == bucket[:-step]) & (group[step:] != group[:-step]))
                 differing = _differing(bits, near, near + step)
-                close = differing <= (limit if step <= REACH else FAR_DIFFERING_BITS)
+                close = differing <= (limit if step <= REACH else far_limit)
                 found.append(np.stack([near[close], near[close] + step, differing[close]]))
             neighbours = np.concatenate(found, axis=1)
             crowded, hubs = np.flatnonzero(dense), [np.empty((3, 0), np.int64)]
             for length in _REGION_BITS if len(crowded) else ():
                 prefix = place[crowded].astype(np.uint64) >> np.uint64(63 - length) >> np.uint64(1)
                 changes = (np.diff(bucket[crowded]) != 0) | (np.diff(prefix) != 0)
-                hub = crowded[_hubs(np.r_[0, np.cumsum(changes)], bits[:, crowded])]
+                hub = crowded[_hubs(np.r_[0, np.cumsum(changes)], bits[crowded])]
                 differing = _differing(bits, crowded, hub)
                 close = (group[crowded] != group[hub]) & (differing <= limit)
                 hubs.append(np.stack([crowded[close], hub[close], differing[close]]))
@@ -215,7 +218,7 @@ def _find_candidates(between_groups: bool):
             for (left, right, differing), choice in kinds:
                 yield _batch(doc[left], doc[right], differing, None if choice is None else np.full(len(left), choice, np.int32), None)
             yield _batch(doc[dense], None, None, None, bucket[dense])
-            held = rows[:, -FAR_REACH:]
+            held, held_bits = rows[:, -FAR_REACH:], bits[-FAR_REACH:].tobytes()
     return run
 
 
@@ -265,10 +268,10 @@ def _candidates(sketches: DataFrame, components: DataFrame | None = None) -> tup
     if components is not None:
         sketches = sketches.join(components, F.col("doc_id") == F.col("node"), "left")
         group = F.coalesce("component", "doc_id")
-    placed = sketches.select("doc_id", group.alias("group"), "bits_a", "bits_b", F.inline(F.arrays_zip("buckets", "orders")))
+    placed = sketches.select("doc_id", group.alias("group"), "bits", F.inline(F.arrays_zip("buckets", "orders")))
     ordered = (placed.select(F.col("buckets").alias("bucket"),
                              # the order key is unsigned: flip its sign bit to sort it as such
-                             F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "group", "bits_a", "bits_b")
+                             F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "group", "bits")
                .repartitionByRange("bucket", "place", "doc_id").sortWithinPartitions("bucket", "place", "doc_id"))
     scanned = materialize(ordered.mapInArrow(_find_candidates(components is not None), _CANDIDATE_SCHEMA), "near-candidates")
     found = scanned.where("b IS NOT NULL")
@@ -282,9 +285,11 @@ def _links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int)
     """The pairs (a, b) that are near duplicates by the texts of ``docs`` (doc_id, text)."""
     # An anchor with many partners is spread over groups, each with its own copy.
     spread = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("groups"))
-    grouped = pairs.join(spread, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-    needed = grouped.select(F.col("a").alias("to"), "part", F.col("b").alias("need")).unionByName(
-        grouped.select(F.col("a").alias("to"), "part", F.col("a").alias("need")).distinct())
+    members = pairs.join(spread, "a").select(F.col("a").alias("to"), F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"),
+                                             F.col("b").alias("need"))
+    anchors = spread.select(F.col("a").alias("to"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"),
+                            F.col("a").alias("need"))
+    needed = members.unionByName(anchors)
     # The texts needed grow with the corpus: plan the join as for a large one at every size.
     texts = (needed.hint("merge").join(docs.select(F.col("doc_id").alias("need"), "text"), "need")
              .select("to", "part", "need", "text")
@@ -305,11 +310,15 @@ def _still_apart(dense: DataFrame, components: DataFrame) -> DataFrame:
     return dense.join(mixed, "bucket", "left_semi").select(F.col("a").alias("doc_id")).distinct()
 
 
-def _search_again(docs: DataFrame, sketches: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _search_again(docs: DataFrame, crowd: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``components``, joined by the links between them that are found among the documents of
-    ``sketches``: first in the same forest, then in fresh ones."""
+    ``crowd`` (doc_id): first in the same forest, then in fresh ones."""
     forest = quiet = 0
     while quiet < QUIET_FORESTS:
+        docs = materialize(docs.join(materialize(crowd, "near-crowd-ids"), "doc_id", "left_semi"), "near-crowd")
+        if docs.isEmpty():
+            break
+        sketches = materialize(docs.mapInArrow(_sketches(shingle_words, forest, BETWEEN_BITS), _SKETCH_SCHEMA), "near-sketches")
         pairs, dense = _candidates(sketches, components)
         links = materialize(_links(docs, materialize(pairs, "near-apart"), shingle_words, percent), "near-links")
         if not links.isEmpty():
@@ -317,11 +326,8 @@ def _search_again(docs: DataFrame, sketches: DataFrame, components: DataFrame, s
             components = _joined(components, links)
         elif forest:
             quiet += 1
-        docs = materialize(docs.join(_still_apart(dense, components), "doc_id", "left_semi"), "near-crowd")
-        if docs.isEmpty():
-            break
+        crowd = _still_apart(dense, components)
         forest += 1
-        sketches = materialize(docs.mapInArrow(_sketches(shingle_words, forest), _SKETCH_SCHEMA), "near-sketches")
     return components
 
 
@@ -340,9 +346,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distinct_sets = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     pairs, dense = _candidates(distinct_sets)
     components = connected_components(_links(docs, pairs, shingle_words, percent), "a", "b")
-    crowd = materialize(distinct_sets.join(_still_apart(dense, components), "doc_id", "left_semi"), "near-crowd-sketches")
-    if not crowd.isEmpty():
-        components = _search_again(docs, crowd, components, shingle_words, percent)
+    components = _search_again(docs, _still_apart(dense, components), components, shingle_words, percent)
     labels = (firsts.join(components, F.col("first_id") == F.col("node"), "left")
               .select("set_key", F.coalesce("component", "first_id").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(labels, "set_key", "left")

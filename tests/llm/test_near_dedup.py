@@ -1,5 +1,6 @@
 import random
 
+from ledgerline.llm import near_dedup
 from ledgerline.llm.near_dedup import near_duplicates, shingle_hashes
 
 
@@ -57,6 +58,21 @@ def test_finds_pairs_within_a_template_family(spark):
     assert len({c for _, c in want.values()}) == 300 and got == want
 
 
+def test_compares_few_full_texts_of_documents_that_only_share_a_template(spark, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template = words(150)  # similarity 0.6 in the family
+    docs = spark.createDataFrame([(i, " ".join(template + words(50))) for i in range(400)], "doc_id long, text string")
+    compared, links = [], near_dedup._links
+
+    def counted(docs, pairs, *limits):
+        compared.append(pairs.count())
+        return links(docs, pairs, *limits)
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    assert near_duplicates(docs, 4).where("kept").count() == 400
+    assert sum(compared) < 3 * 400
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
