@@ -46,7 +46,8 @@ _BLOCKS = ("part int, block int, first_id long, last_id long, dict_hash string,
            "counts array<long>, offsets array<long>, data binary")
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}|\x00"
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_MARKED = re.compile(r"(.*[0-9A-Za-zÀ-ÖØ-öø-ɏ])([!#$%&*,.:;?]+)", re.DOTALL)
+_MARKS = "!#$%&*,.:;?"
+_BEFORE_MARKS = frozenset(re.findall("[0-9A-Za-zÀ-ÖØ-öø-ɏ]", "".join(map(chr, range(0x250)))))
 
 
 class WordEncoder:
@@ -54,11 +55,13 @@ class WordEncoder:
 
     A byte-level tokenizer that splits words at their leading space encodes the pieces of
     a text apart, so a text may be cut before any space that follows a word. Pieces are
-    kept under their text without that space; those that had none begin with a NUL."""
+    kept under their text without that space; those that had none begin with a NUL. Of
+    more than ``keep`` pieces, those that have not been met again are forgotten first."""
 
-    def __init__(self, data: str, id_bytes: int, keep: int = 500_000):
+    def __init__(self, data: str, id_bytes: int, keep: int = 250_000):
         self.tokenizer, self.kind, self.keep = Tokenizer.from_str(data), np.dtype(f"<u{id_bytes}"), keep
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins_with_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -84,23 +87,26 @@ class WordEncoder:
         if not len(texts):
             return []
         pieces = texts.values.dictionary_encode()
-        names = pieces.dictionary.to_pylist()
-        self._learn(names)
-        ids = pa.array([self.known[name] for name in names], pa.large_binary()).take(pieces.indices)
+        ids = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
         edges = np.frombuffer(ids.buffers()[1], np.int64)[texts.offsets.to_numpy()].tolist()
         data = memoryview(ids.buffers()[2] or b"")
         return [bytes(data[start:end]) for start, end in zip(edges, edges[1:], strict=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > self.keep:
-            self.known.clear()
-        new = {p for p in pieces if p not in self.known}
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         # marks behind a letter or digit are encoded by themselves
-        marked = {p: found.groups() for p in new if (found := _MARKED.fullmatch(p))}
-        parts = new - marked.keys()
-        for stem, marks in marked.values():
-            parts.update((stem, "\x00" + marks))
+        stems = [stem if (stem := p.rstrip(_MARKS))[-1:] in _BEFORE_MARKS else p for p in pieces]
+        marks = ["\x00" + p[len(stem):] if len(stem) < len(p) else None for p, stem in zip(pieces, stems, strict=True)]
+        self._learn({*stems, *marks} - {None})
+        known = self.known
+        return [known[stem] if mark is None else known[stem] + known[mark] for stem, mark in zip(stems, marks, strict=True)]
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self.known) > self.keep:
+            self.known, self.earlier = {}, self.known
         parts -= self.known.keys()
+        again = parts & self.earlier.keys()
+        self.known.update((p, self.earlier[p]) for p in again)
+        parts -= again
         words = [p for p in parts if p and p[0] != "\x00" and not p[-1].isspace()]
         alone = [p for p in parts if not p or p[0] == "\x00" or p[-1].isspace()]
         # One call for a row of words costs less than one for each: every word begins with its space.
@@ -114,7 +120,6 @@ class WordEncoder:
             self.known.update((word, data[start:end]) for word, start, end in zip(row, edges, edges[1:], strict=False))
         found = self._ask([p[1:] if p[:1] == "\x00" else " " + p for p in alone])
         self.known.update((p, ids.tobytes()) for p, ids in zip(alone, found, strict=True))
-        self.known.update((p, self.known[stem] + self.known["\x00" + marks]) for p, (stem, marks) in marked.items())
 
     def _ask(self, texts: list[str]) -> Iterator[np.ndarray]:
         return (np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))

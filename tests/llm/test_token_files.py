@@ -45,3 +45,12 @@ def test_round_trip(spark, scratch_dir):
 def test_no_documents(spark, scratch_dir):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), _tokenizer(), f"{scratch_dir}/none")
     assert token_index(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_common_words_are_asked_about_once_however_many_rare_ones_pass():
+    encoder, asked = WordEncoder(_tokenizer(), 2, keep=50), []
+    ask = encoder._ask
+    encoder._ask = lambda texts: asked.extend(texts) or ask(texts)
+    for i in range(10):
+        [*encoder.encode(pa.array([" ".join(["start common common, common!", *(f"rare{i}x{j}" for j in range(60))])]))]
+    assert " ".join(asked).split().count("common") == 1
