@@ -259,16 +259,23 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _candidates(sketches: DataFrame, components: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _candidates(sketches: DataFrame, components: DataFrame | None = None,
+                crowd: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Candidate pairs (a, b) of one forest, and the documents (a, bucket) of its dense regions.
 
     ``sketches`` has one row per different set. With ``components``, only pairs between these
-    and regions with such pairs count."""
-    group = F.col("doc_id")
+    and regions with such pairs count. With ``crowd`` (doc_id, regions), only these buckets of each
+    document are searched."""
+    group, places = F.col("doc_id"), F.arrays_zip("buckets", "orders")
+    if crowd is not None:
+        sketches = sketches.join(crowd, "doc_id")
+        places = F.filter(places, lambda place: F.array_contains("regions", place["buckets"]))
     if components is not None:
         sketches = sketches.join(components, F.col("doc_id") == F.col("node"), "left")
         group = F.coalesce("component", "doc_id")
-    placed = sketches.select("doc_id", group.alias("group"), "bits", F.inline(F.arrays_zip("buckets", "orders")))
+    placed = sketches.select("doc_id", group.alias("group"), "bits", F.inline(places))
+    if components is not None:
+        placed = materialize(placed, "near-places")  # read twice: to find the ranges, and to sort
     ordered = (placed.select(F.col("buckets").alias("bucket"),
                              # the order key is unsigned: flip its sign bit to sort it as such
                              F.col("orders").bitwiseXOR(F.lit(-2**63)).alias("place"), "doc_id", "group", "bits")
@@ -304,22 +311,23 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _still_apart(dense: DataFrame, components: DataFrame) -> DataFrame:
-    """Documents (doc_id) of dense regions (a, bucket) whose members are in several components."""
+    """Documents of dense regions (a, bucket) whose members are in several components: doc_id, regions."""
     grouped = dense.join(components, F.col("a") == F.col("node"), "left").select("a", "bucket", F.coalesce("component", "a").alias("in"))
     mixed = grouped.groupBy("bucket").agg(F.min("in").alias("low"), F.max("in").alias("high")).where("low != high")
-    return dense.join(mixed, "bucket", "left_semi").select(F.col("a").alias("doc_id")).distinct()
+    return dense.join(mixed, "bucket", "left_semi").groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("bucket").alias("regions"))
 
 
 def _search_again(docs: DataFrame, crowd: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``components``, joined by the links between them that are found among the documents of
-    ``crowd`` (doc_id): first in the same forest, then in fresh ones."""
+    ``crowd`` (doc_id, regions): first in these regions of the same forest, then in fresh ones."""
     forest = quiet = 0
     while quiet < QUIET_FORESTS:
-        docs = materialize(docs.join(materialize(crowd, "near-crowd-ids"), "doc_id", "left_semi"), "near-crowd")
+        crowd = materialize(crowd, "near-crowd-ids")
+        docs = materialize(docs.join(crowd, "doc_id", "left_semi"), "near-crowd")
         if docs.isEmpty():
             break
         sketches = materialize(docs.mapInArrow(_sketches(shingle_words, forest, BETWEEN_BITS), _SKETCH_SCHEMA), "near-sketches")
-        pairs, dense = _candidates(sketches, components)
+        pairs, dense = _candidates(sketches, components, None if forest else crowd)
         links = materialize(_links(docs, materialize(pairs, "near-apart"), shingle_words, percent), "near-links")
         if not links.isEmpty():
             quiet = 0

@@ -2,6 +2,7 @@ import random
 
 from ledgerline.llm import near_dedup
 from ledgerline.llm.near_dedup import near_duplicates, shingle_hashes
+from ledgerline.session import materialize
 
 
 def _brute(rows, size, percent):
@@ -73,6 +74,27 @@ def test_compares_few_full_texts_of_documents_that_only_share_a_template(spark,
     assert sum(compared) < 3 * 400
 
 
+def test_searches_only_the_dense_regions_of_a_document_again(spark, monkeypatch):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    template = words(150)
+    docs = spark.createDataFrame([(i, " ".join(template + words(50))) for i in range(200)], "doc_id long, text string")
+    searched, find = [], near_dedup._candidates
+
+    def counted(sketches, components=None, *crowd):
+        stored = {}
+        monkeypatch.setattr(near_dedup, "materialize", lambda df, job: stored.setdefault(job, materialize(df, job)))
+        found = find(sketches, components, *crowd)
+        monkeypatch.setattr(near_dedup, "materialize", materialize)
+        if components is not None:
+            searched.append((stored["near-places"].count(), sketches.count()))
+        return found
+    monkeypatch.setattr(near_dedup, "_candidates", counted)
+    assert near_duplicates(docs, 4).where("kept").count() == 200
+    places, documents = searched[0]
+    assert documents > 100 and places < near_dedup.TREES * documents / 2
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
